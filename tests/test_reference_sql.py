@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from cohortlens.plans import queries
+from cohortlens.streaming import jobs as streaming_jobs
 from cohortlens.plans.reference_sql import reference_sql
 from compare import diff, same_rows
 from conftest import data_dir
@@ -26,7 +27,8 @@ def duck():
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference(spark, duck, name):
-    df = getattr(queries, name)(spark, data_dir("sf0.01"))
+    query = getattr(queries, name, None) or getattr(streaming_jobs, name)
+    df = query(spark, data_dir("sf0.01"))
     got = df.collect()
     rel = duck.sql(SQL[name])
     want = rel.fetchall()
