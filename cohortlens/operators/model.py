@@ -32,11 +32,13 @@ def risk_features(study) -> dict[str, Column]:
     return feats
 
 
-def fit_logistic(df: DataFrame, features: dict[str, Column], label: str, max_iter: int = 100) -> PipelineModel:
+def fit_logistic(
+    df: DataFrame, features: dict[str, Column], label: str, max_iter: int = 100, tol: float = 1e-6
+) -> PipelineModel:
     """Fit an unregularised logistic regression of ``label`` on ``features``."""
     prepared = df.select(*[e.alias(n) for n, e in features.items()], q(label).cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, tol=1e-10)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, tol=tol)
     return Pipeline(stages=[assembler, lr]).fit(prepared)
 
 

@@ -9,14 +9,17 @@ The report job is built so that each stage runs once:
    only the columns it needs, and a lost executor costs a retried task rather
    than a recomputation from the raw input;
 4. the thirteen BI tables are written as headed CSV, each replacing earlier
-   output of that name. Row counts come from ``observe`` metrics gathered
-   during the writes, so no extra pass counts them.
+   output of that name, several at a time. The manifest counts the rows of
+   the written summary files; the full table's count comes from its Parquet
+   metadata, so it costs no extra pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import profile as prof
 from cohortlens.operators import stats, summarize
@@ -29,12 +32,9 @@ from cohortlens.study import HEART_STUDY, Study
 MANIFEST_SCHEMA = "table_name string, row_count bigint"
 
 
-def write_observed(df: DataFrame, writer) -> int:
-    """Run ``writer(df_with_metric)`` and return the number of rows it wrote."""
-    obs = Observation()
-    counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer(counted)
-    return int(obs.get["rows"])
+def written_csv_rows(spark: SparkSession, path: str) -> int:
+    """Data rows in the headed CSV folder ``path``, counted from the written files."""
+    return read_csv(spark, path).count()
 
 
 def manifest(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -90,40 +90,73 @@ def profile_tables(raw: DataFrame, study: Study = HEART_STUDY) -> dict[str, Data
 
 def raw_profile_job(raw: DataFrame, output: str, study: Study = HEART_STUDY) -> DataFrame:
     """Write the five profile tables as single headed CSV files; return the manifest."""
-    counts = []
-    for name, table in profile_tables(raw, study).items():
-        path = join_path(output, name)
-        counts.append((name, write_observed(table, lambda d, p=path: write_csv(d, p, single_file=True))))
+    counts = write_tables(profile_tables(raw, study), output, lambda name: True)
     return manifest(raw.sparkSession, counts)
 
 
-def report_tables(enriched: DataFrame, study: Study = HEART_STUDY) -> dict[str, DataFrame]:
-    """The thirteen BI tables of an enriched table, keyed by export name, in export order."""
+def report_builders(study: Study = HEART_STUDY) -> dict[str, Callable[[DataFrame], DataFrame]]:
+    """How to build each of the thirteen BI tables from an enriched table, in export order."""
     s = study
     names = s.export_names
     return {
-        names[0]: summarize.descriptive_stats(enriched, s.measure_columns),
-        names[1]: summarize.frequencies(enriched, s.frequency_columns),
-        names[2]: stats.correlation_matrix(enriched, list(s.measure_columns) + [s.target_column], nulls="zero"),
-        names[3]: stats.target_correlations(enriched, s.measure_columns, s.target_column, nulls="zero"),
-        names[4]: stats.t_test(enriched, s.measure_columns, s.target_column, s.alpha),
-        names[5]: stats.chi_square(enriched, s.test_columns, s.target_column, s.alpha),
-        names[6]: summarize.group_summary(
-            enriched, s.target_column, s.measure_columns, s.group_measure_names, s.group_labels
+        names[0]: lambda e: summarize.descriptive_stats(e, s.measure_columns),
+        names[1]: lambda e: summarize.frequencies(e, s.frequency_columns),
+        names[2]: lambda e: stats.correlation_matrix(e, list(s.measure_columns) + [s.target_column], nulls="zero"),
+        names[3]: lambda e: stats.target_correlations(e, s.measure_columns, s.target_column, nulls="zero"),
+        names[4]: lambda e: stats.t_test(e, s.measure_columns, s.target_column, s.alpha),
+        names[5]: lambda e: stats.chi_square(e, s.test_columns, s.target_column, s.alpha),
+        names[6]: lambda e: summarize.group_summary(
+            e, s.target_column, s.measure_columns, s.group_measure_names, s.group_labels
         ),
-        names[7]: summarize.outcome_rates(enriched, [s.age_band_column], s.target_column, s.score_column).orderBy(
+        names[7]: lambda e: summarize.outcome_rates(e, [s.age_band_column], s.target_column, s.score_column).orderBy(
             s.age_band_column
         ),
-        names[8]: summarize.outcome_rates(enriched, [s.sex_column], s.target_column, s.score_column),
-        names[9]: summarize.outcome_rates(enriched, [s.level_column], s.target_column, order=s.level_labels),
-        names[10]: summarize.group_means(
-            enriched, [s.severity_column], s.measure_columns[:3], s.severity_measure_names
-        ),
-        names[11]: summarize.crosstab_rates(enriched, s.age_band_column, s.sex_column, s.target_column),
-        names[12]: enriched,
+        names[8]: lambda e: summarize.outcome_rates(e, [s.sex_column], s.target_column, s.score_column),
+        names[9]: lambda e: summarize.outcome_rates(e, [s.level_column], s.target_column, order=s.level_labels),
+        names[10]: lambda e: summarize.group_means(e, [s.severity_column], s.measure_columns[:3], s.severity_measure_names),
+        names[11]: lambda e: summarize.crosstab_rates(e, s.age_band_column, s.sex_column, s.target_column),
+        names[12]: lambda e: e,
     }
 
 
+def report_table(enriched: DataFrame, name: str, study: Study = HEART_STUDY) -> DataFrame:
+    """One BI table, by export name, from an enriched table."""
+    return report_builders(study)[name](enriched)
+
+
+def report_tables(enriched: DataFrame, study: Study = HEART_STUDY) -> dict[str, DataFrame]:
+    """The thirteen BI tables of an enriched table, keyed by export name, in export order."""
+    return {name: build(enriched) for name, build in report_builders(study).items()}
+
+
+def write_tables(
+    tables: dict[str, DataFrame],
+    output: str,
+    single_file: Callable[[str], bool],
+    parallel: int = 4,
+    known_rows: dict[str, int] | None = None,
+) -> list[tuple[str, int]]:
+    """Write each table as headed CSV under ``output/<name>``; return (name, rows) in input order.
+
+    The tables are independent, small jobs, so up to ``parallel`` run at once
+    from driver threads and share the executors instead of queueing one by one.
+    Rows are counted from the written files, except for tables whose count is
+    already known from ``known_rows`` (such as a large table counted from its
+    Parquet metadata).
+    """
+    known_rows = known_rows or {}
+
+    def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, table = item
+        path = join_path(output, name)
+        write_csv(table, path, single_file=single_file(name))
+        rows = known_rows[name] if name in known_rows else written_csv_rows(table.sparkSession, path)
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(one, tables.items()))
+
+
 def read_source(spark: SparkSession, source: str, source_format: str = "parquet", schema=None) -> DataFrame:
     """Read the raw table from Parquet, or from headed CSV (typed by ``schema`` when given)."""
     if source_format == "csv":
@@ -151,9 +184,8 @@ def cohort_report(
     work = work or new_run_dir(spark, "cohort_report")
     paths = enrich_job(raw, work, study)
     enriched = spark.read.parquet(paths[study.export_names[12]])
-    counts = []
-    for i, (name, table) in enumerate(report_tables(enriched, study).items()):
-        path = join_path(output, name)
-        single = i < 12
-        counts.append((name, write_observed(table, lambda d, p=path, one=single: write_csv(d, p, single_file=one))))
+    full = study.export_names[12]
+    counts = write_tables(
+        report_tables(enriched, study), output, lambda name: name != full, known_rows={full: enriched.count()}
+    )
     return manifest(spark, counts)

@@ -193,7 +193,7 @@ def raw_profile_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report_table(spark: SparkSession, root: str, index: int) -> DataFrame:
-    return jobs.report_tables(enriched_records(spark, root), S)[S.export_names[index]]
+    return jobs.report_table(enriched_records(spark, root), S.export_names[index], S)
 
 
 def descriptive_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -416,11 +416,16 @@ def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def disease_risk_model(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "disease_risk_model")
-    e = enriched_records(spark, root)
     feats = ml.risk_features(S)
-    model = ml.fit_logistic(e, feats, S.target_column)
+    # The model inputs are written once; fitting and scoring both read that file
+    # instead of recomputing the cleaned, enriched cohort.
+    inputs = join_path(run, "inputs")
+    enriched_records(spark, root).select("id", S.target_column, *[e.alias(n) for n, e in feats.items()]).write.parquet(inputs)
+    table = spark.read.parquet(inputs)
+    columns = {n: F.col(n) for n in feats}
+    model = ml.fit_logistic(table, columns, S.target_column)
     ml.save_model(model, join_path(run, "model"))
-    return ml.score_probability(model, e, feats, ["id"])
+    return ml.score_probability(model, table, columns, ["id"])
 
 
 # --- Files --------------------------------------------------------------------------------------

@@ -124,15 +124,24 @@ def parse_csv_lines(
             & (F.col("_body") != F.col("_header"))
         )
     )
-    well_quoted = F.col("_body").rlike(_ANY_FIELDS)
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("_body")), F.lit(_EACH_FIELD), 1)
-    tagged = tagged.withColumn("_fields", F.when(well_quoted, raw_fields))
+    # Staged projections: the split runs once per line, each field is unquoted
+    # once, and only then typed and checked, so no expression is repeated.
+    tagged = tagged.withColumn("_well_quoted", F.col("_body").rlike(_ANY_FIELDS))
+    tagged = tagged.withColumn(
+        "_fields",
+        F.when(
+            F.col("_well_quoted"),
+            F.regexp_extract_all(F.concat(F.lit(","), F.col("_body")), F.lit(_EACH_FIELD), 1),
+        ),
+    )
+    tagged = tagged.withColumns(
+        {f"_v_{i}": _unquote(F.try_element_at(F.col("_fields"), F.lit(i + 1))) for i in range(n_fields)}
+    ).withColumn("_n_fields", F.size(F.col("_fields")))
 
-    values = {name: _unquote(F.element_at(F.col("_fields"), i + 1)) for i, name in enumerate(names)}
     typed: dict[str, Column] = {}
     bad_number: list[tuple[str, Column]] = []
-    for name, dtype in fields:
-        v = values[name]
+    for i, (name, dtype) in enumerate(fields):
+        v = F.col(f"_v_{i}")
         if dtype in _NUMERIC_TYPES:
             is_null = (v == "") | v.isin(list(null_tokens))
             pattern = _INT if dtype in {"int", "bigint", "smallint", "tinyint"} else _DECIMAL
@@ -141,21 +150,38 @@ def parse_csv_lines(
             bad_number.append((name, ~is_null & parsed.isNull()))
         else:
             typed[name] = F.when(v != "", v).cast(dtype)
+    tagged = tagged.withColumns({f"_t_{i}": typed[name] for i, name in enumerate(names)})
 
     quote_count = F.length(F.col("_body")) - F.length(F.regexp_replace(F.col("_body"), '"', ""))
     reason = (
-        F.when(~well_quoted & (quote_count % 2 == 1), F.lit("unclosed quote"))
-        .when(~well_quoted, F.lit("bad quoting"))
-        .when(F.size(F.col("_fields")) != n_fields, F.concat(F.lit(f"expected {n_fields} fields, found "), F.size("_fields").cast("string")))
+        F.when(~F.col("_well_quoted") & (quote_count % 2 == 1), F.lit("unclosed quote"))
+        .when(~F.col("_well_quoted"), F.lit("bad quoting"))
+        .when(
+            F.col("_n_fields") != n_fields,
+            F.concat(F.lit(f"expected {n_fields} fields, found "), F.col("_n_fields").cast("string")),
+        )
     )
-    for name, test in bad_number:
-        reason = reason.when(test, F.lit(f"not a number: {name}"))
+    for i, (name, dtype) in enumerate(fields):
+        if dtype in _NUMERIC_TYPES:
+            v = F.col(f"_v_{i}")
+            reason = reason.when(~((v == "") | v.isin(list(null_tokens))) & F.col(f"_t_{i}").isNull(), F.lit(f"not a number: {name}"))
     tagged = tagged.withColumn("_reason", reason)
-
-    accepted = tagged.where(F.col("_reason").isNull()).select(
-        F.col(file_col), F.col(line_no_col), *[typed[n].alias(n) for n in names]
-    )
-    quarantined = tagged.where(F.col("_reason").isNotNull()).select(
-        F.col(file_col), F.col(line_no_col), F.col(text_col), F.col("_reason").alias("reason")
+    # Emitting the parsed line through a generator keeps the accepted/quarantined
+    # filters above it: predicates on generated columns are not pushed below,
+    # so the parse is evaluated once per line instead of being inlined into them.
+    parsed = tagged.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col(file_col).alias(file_col),
+                    F.col(line_no_col).alias(line_no_col),
+                    F.col(text_col).alias(text_col),
+                    *[F.col(f"_t_{i}").alias(n) for i, n in enumerate(names)],
+                    F.col("_reason").alias("reason"),
+                )
+            )
+        )
     )
+    accepted = parsed.where(F.col("reason").isNull()).select(file_col, line_no_col, *names)
+    quarantined = parsed.where(F.col("reason").isNotNull()).select(file_col, line_no_col, text_col, "reason")
     return accepted, quarantined

@@ -30,8 +30,8 @@ from cohortlens.operators import clean as cl
 from cohortlens.operators import records
 from cohortlens.operators.derive import enrich
 from cohortlens.plans import jobs
-from cohortlens.sources.csv import read_csv, write_csv
-from cohortlens.sources.tables import join_path, new_run_dir, read_table, table_path
+from cohortlens.sources.csv import read_csv
+from cohortlens.sources.tables import join_path, new_run_dir, path_exists, read_table, table_path
 from cohortlens.study import HEART_STUDY, Study
 
 S = HEART_STUDY
@@ -74,10 +74,9 @@ class CommitLog:
         self.log = join_path(self.root, "_commits")
 
     def committed(self) -> DataFrame:
-        try:
-            log = self.spark.read.parquet(self.log)
-        except Exception:
+        if not path_exists(self.spark, self.log):
             return self.spark.createDataFrame([], "batch_id bigint, folder string")
+        log = self.spark.read.parquet(self.log)
         return log.groupBy("batch_id").agg(F.min("folder").alias("folder"))
 
     def is_committed(self, batch_id: int) -> bool:
@@ -276,18 +275,26 @@ def stream_change_merge(spark: SparkSession, root: str) -> DataFrame:
 # --- The cohort report kept current ----------------------------------------------------------
 
 
-def cohort_report_stream(stream: DataFrame, landing_root: str, output: str, checkpoint: str, study: Study = S):
+def cohort_report_stream(
+    stream: DataFrame, landing_root: str, output: str, checkpoint: str, study: Study = S, counts: dict | None = None
+):
     """Land each batch of raw rows once, then rewrite the twelve summary exports over all rows.
 
-    The imputation means are global, so each batch recomputes the exports over
-    every landed row (one scan of the landed Parquet per export).
+    The imputation means are global, so after each batch the exports are
+    recomputed over every landed row: the cleaned, enriched table is written
+    once per batch and the twelve exports read it. ``counts``, when given,
+    receives the rows written per export by the latest batch.
     """
     spark = stream.sparkSession
     log = CommitLog(spark, landing_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         log.run_once(batch_id, lambda folder: batch.write.parquet(folder))
-        write_report(spark, log.folders(), output, study)
+        work = join_path(landing_root, "_work", f"{batch_id}_{uuid.uuid4().hex}")
+        written = write_report(spark, log.folders(), output, work, study)
+        if counts is not None:
+            counts.clear()
+            counts.update(written)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)
@@ -297,17 +304,14 @@ def cohort_report_stream(stream: DataFrame, landing_root: str, output: str, chec
     )
 
 
-def write_report(spark: SparkSession, folders: list[str], output: str, study: Study = S) -> list[tuple[str, int]]:
-    """Write exports 01 to 12 over the rows in ``folders``; return (name, rows) per export."""
+def write_report(spark: SparkSession, folders: list[str], output: str, work: str, study: Study = S) -> dict[str, int]:
+    """Write exports 01 to 12 over the rows in ``folders``; return rows written per export."""
     if not folders:
-        return []
-    raw = spark.read.parquet(*folders)
-    enriched = enrich(cl.clean(raw, study), study)
-    counts = []
-    for name, table in list(jobs.report_tables(enriched, study).items())[:12]:
-        path = join_path(output, name)
-        counts.append((name, jobs.write_observed(table, lambda d, p=path: write_csv(d, p, single_file=True))))
-    return counts
+        return {}
+    paths = jobs.enrich_job(spark.read.parquet(*folders), work, study)
+    enriched = spark.read.parquet(paths[study.export_names[12]])
+    tables = {name: jobs.report_table(enriched, name, study) for name in study.export_names[:12]}
+    return dict(jobs.write_tables(tables, output, lambda name: True))
 
 
 def stream_cohort_report(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +319,9 @@ def stream_cohort_report(spark: SparkSession, root: str) -> DataFrame:
     output = join_path(run, "exports")
     landing = join_path(run, "landing")
     stream = table_stream(spark, root, "cohort_records")
-    _run_available(cohort_report_stream(stream, landing, output, join_path(run, "_checkpoint")))
-    counts = [(name, read_csv(spark, join_path(output, name)).count()) for name in S.export_names[:12]]
-    return jobs.manifest(spark, counts)
+    written: dict[str, int] = {}
+    _run_available(cohort_report_stream(stream, landing, output, join_path(run, "_checkpoint"), S, written))
+    names = S.export_names[:12]
+    if not written:
+        written = {name: read_csv(spark, join_path(output, name)).count() for name in names}
+    return jobs.manifest(spark, [(name, written[name]) for name in names])
