@@ -180,12 +180,24 @@ def cohort_report(
     manifest of the thirteen exports: table name and data rows written.
     """
     raw = read_source(spark, source, source_format)
-    raw_profile_job(raw, join_path(output, "profile"), study)
     work = work or new_run_dir(spark, "cohort_report")
-    paths = enrich_job(raw, work, study)
-    enriched = spark.read.parquet(paths[study.export_names[12]])
     full = study.export_names[12]
-    counts = write_tables(
-        report_tables(enriched, study), output, lambda name: name != full, known_rows={full: enriched.count()}
-    )
+
+    def exports() -> list[tuple[str, int]]:
+        paths = enrich_job(raw, work, study)
+        enriched = spark.read.parquet(paths[full])
+        return write_tables(
+            report_tables(enriched, study),
+            output,
+            lambda name: name != full,
+            parallel=6,
+            known_rows={full: enriched.count()},
+        )
+
+    # Profiling and the exports read the raw table independently; running
+    # them side by side keeps the executors busy with two job streams.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        profiling = pool.submit(raw_profile_job, raw, join_path(output, "profile"), study)
+        counts = pool.submit(exports).result()
+        profiling.result()
     return manifest(spark, counts)
