@@ -1,9 +1,11 @@
 """A logistic model of the outcome, fitted and applied with Spark MLlib.
 
-MLlib fits by distributed L-BFGS: each iteration is one aggregate of gradient
-sums over the partitions, so the table is never gathered. Without
-regularisation and with an intercept, the fitted mean probability equals the
-observed positive share at convergence.
+The model is a binomial generalised linear model with the logit link, fitted
+by iteratively reweighted least squares: each iteration is one distributed
+aggregate of a small weighted normal-equation system (features x features),
+so the table is never gathered. IRLS converges to the maximum-likelihood fit
+in a few iterations, which makes refits reproducible; with an intercept, the
+fitted mean probability then equals the observed positive share.
 """
 
 from __future__ import annotations
@@ -11,9 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,20 +34,29 @@ def risk_features(study) -> dict[str, Column]:
 
 
 def fit_logistic(
-    df: DataFrame, features: dict[str, Column], label: str, max_iter: int = 100, tol: float = 1e-6
+    df: DataFrame, features: dict[str, Column], label: str, max_iter: int = 50, tol: float = 1e-10
 ) -> PipelineModel:
     """Fit an unregularised logistic regression of ``label`` on ``features``."""
     prepared = df.select(*[e.alias(n) for n, e in features.items()], q(label).cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0, tol=tol)
-    return Pipeline(stages=[assembler, lr]).fit(prepared)
+    glm = GeneralizedLinearRegression(
+        family="binomial",
+        link="logit",
+        featuresCol="features",
+        labelCol="label",
+        predictionCol="probability",
+        maxIter=max_iter,
+        tol=tol,
+        regParam=0.0,
+    )
+    return Pipeline(stages=[assembler, glm]).fit(prepared)
 
 
 def score_probability(model: PipelineModel, df: DataFrame, features: dict[str, Column], keep: Sequence[str]) -> DataFrame:
     """Apply a fitted model: ``keep`` columns and the positive-class probability."""
     prepared = df.select(*[q(k) for k in keep], *[e.alias(n) for n, e in features.items()])
     scored = model.transform(prepared)
-    return scored.select(*[q(k) for k in keep], vector_to_array(F.col("probability"))[1].alias("probability"))
+    return scored.select(*[q(k) for k in keep], F.col("probability"))
 
 
 def save_model(model: PipelineModel, path: str) -> None:
