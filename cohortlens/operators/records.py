@@ -22,13 +22,17 @@ def _row_fingerprint(cols: Sequence[str]) -> Column:
     return F.xxhash64(*[q(c) for c in cols])
 
 
-def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``, whole and unchanged.
 
     Exact repeats collapse. Rows that share a key and its greatest ``order`` are
-    resolved by a hash of the whole row, so the same input always keeps the
-    same row.
+    resolved by a hash of the row, so the same input always keeps the same row.
+    ``columns`` limits the row to the columns a caller needs (key and order are
+    always kept), so wide text columns are neither read nor shuffled.
     """
+    if columns is not None:
+        keep = [key, order] + [c for c in columns if c not in (key, order)]
+        df = df.select(*[q(c) for c in keep])
     cols = df.columns
     latest = df.groupBy(q(key)).agg(
         F.max_by(F.struct(*[q(c) for c in cols]), F.struct(q(order), _row_fingerprint(cols))).alias("_row")

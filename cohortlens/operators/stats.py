@@ -63,6 +63,27 @@ def _prepared(df: DataFrame, cols: Sequence[str], nulls: str) -> list[Column]:
     return [q(c).cast("double") for c in cols]
 
 
+def _zero_moments(xs: Sequence[Column]) -> list[Column]:
+    """Moments for nulls read as zero: every pair uses every row, so variances and
+    ranges are per column and only the covariances are per pair."""
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, x in enumerate(xs):
+        aggs += [F.var_pop(x).alias(f"v_{i}"), F.min(x).alias(f"lo_{i}"), F.max(x).alias(f"hi_{i}")]
+    for i in range(len(xs)):
+        for j in range(i + 1, len(xs)):
+            aggs.append(F.covar_pop(xs[i], xs[j]).alias(f"c_{i}_{j}"))
+    return aggs
+
+
+def _zero_r(i: int, j: int) -> Column:
+    varies = (F.col(f"lo_{i}") < F.col(f"hi_{i}")) & (F.col(f"lo_{j}") < F.col(f"hi_{j}"))
+    if i == j:
+        return F.when(varies, F.lit(1.0))
+    a, b = min(i, j), max(i, j)
+    r = F.try_divide(F.col(f"c_{a}_{b}"), F.sqrt(F.col(f"v_{a}") * F.col(f"v_{b}")))
+    return F.when(varies & (F.col("n") >= 2), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "pairwise", scale: int = 4) -> DataFrame:
     """Symmetric Pearson matrix: a row per variable, a column per variable.
 
@@ -73,18 +94,25 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "pairwis
     """
     xs = _prepared(df, cols, nulls)
     k = len(cols)
-    aggs = []
-    for i in range(k):
-        for j in range(i, k):
-            aggs += _pair_aggs(xs[i], xs[j], f"{i}_{j}", nulls == "pairwise")
-    wide = df.agg(*aggs)
-
-    def cell(i: int, j: int) -> Column:
-        a, b = min(i, j), max(i, j)
-        r = _pair_r(f"{a}_{b}")
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        return round_half_up(r, scale)
+    if nulls == "zero":
+        wide = df.agg(*_zero_moments(xs))
+
+        def cell(i: int, j: int) -> Column:
+            return round_half_up(_zero_r(i, j), scale)
+
+    else:
+        aggs = []
+        for i in range(k):
+            for j in range(i, k):
+                aggs += _pair_aggs(xs[i], xs[j], f"{i}_{j}", True)
+        wide = df.agg(*aggs)
+
+        def cell(i: int, j: int) -> Column:
+            a, b = min(i, j), max(i, j)
+            r = _pair_r(f"{a}_{b}")
+            if i == j:
+                r = F.when(r.isNotNull(), F.lit(1.0))
+            return round_half_up(r, scale)
 
     structs = [
         F.struct(F.lit(cols[i]).alias("variable"), *[cell(i, j).alias(cols[j]) for j in range(k)]) for i in range(k)
@@ -102,14 +130,17 @@ def target_correlations(
     undefined r gives nulls throughout.
     """
     xs = _prepared(df, list(cols) + [target], nulls)
-    y = xs[-1]
-    aggs = []
-    for i in range(len(cols)):
-        aggs += _pair_aggs(xs[i], y, str(i), nulls == "pairwise")
-    wide = df.agg(*aggs)
+    k = len(cols)
+    if nulls == "zero":
+        wide = df.agg(*_zero_moments(xs))
+    else:
+        aggs = []
+        for i in range(k):
+            aggs += _pair_aggs(xs[i], xs[k], str(i), True)
+        wide = df.agg(*aggs)
     structs = []
     for i, c in enumerate(cols):
-        r = _pair_r(str(i))
+        r = _zero_r(i, k) if nulls == "zero" else _pair_r(str(i))
         a = F.abs(r)
         strength = (
             F.when(a >= 0.5, "Strong").when(a >= 0.3, "Moderate").when(a >= 0.1, "Weak").when(a.isNotNull(), "Very Weak")

@@ -387,7 +387,8 @@ def record_change_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patient_exam_summary(spark: SparkSession, root: str) -> DataFrame:
-    latest = _with_site(latest_records(spark, root))
+    needed = [S.patient_id_column, S.site_column, S.exam_time_column, S.grade_column]
+    latest = _with_site(records.latest_per_key(raw_records(spark, root), S.record_id_column, S.arrival_time_column, needed))
     return quality.patient_summary(latest, S.patient_id_column, S.record_id_column, "site", S.exam_time_column, S.grade_column)
 
 
