@@ -15,22 +15,34 @@ TABLES = ("cohort_records", "record_changes", "upload_files", "upload_lines", "s
 SQL = reference_sql()
 
 
-@pytest.fixture(scope="module")
-def duck():
+# On the odd tables several rows of one id share their latest arrival time, and
+# any one of them may be kept; results built on that choice are compared at sf0.01 only.
+TIE_DEPENDENT = {"record_dedup_latest", "patient_exam_summary", "record_change_merge", "stream_change_merge"}
+
+
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    root = data_dir("sf0.01")
+    root = data_dir(folder)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_reference(spark, duck, name):
+@pytest.fixture(scope="module")
+def duck():
+    return {folder: _duck(folder) for folder in ("sf0.01", "odd")}
+
+
+CASES = [("sf0.01", n) for n in sorted(SQL)] + [("odd", n) for n in sorted(SQL) if n not in TIE_DEPENDENT]
+
+
+@pytest.mark.parametrize("folder, name", CASES)
+def test_query_matches_reference(spark, duck, folder, name):
     query = getattr(queries, name, None) or getattr(streaming_jobs, name)
-    df = query(spark, data_dir("sf0.01"))
+    df = query(spark, data_dir(folder))
     got = df.collect()
-    rel = duck.sql(SQL[name])
+    rel = duck[folder].sql(SQL[name])
     want = rel.fetchall()
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     assert same_rows(got, want), diff(got, want)
