@@ -201,3 +201,14 @@ def cohort_report(
         counts = pool.submit(exports).result()
         profiling.result()
     return manifest(spark, counts)
+
+
+def export_tables(tables: dict[str, DataFrame], root: str, single_file: Callable[[str], bool] = lambda name: True) -> DataFrame:
+    """Write named tables as headed CSV under ``root``; return the manifest of rows written."""
+    counts = write_tables(tables, root, single_file)
+    return manifest(next(iter(tables.values())).sparkSession, counts)
+
+
+def run(spark: SparkSession, source: str, output: str, study: Study = HEART_STUDY, source_format: str = "parquet") -> DataFrame:
+    """The whole job: profile, clean, analyse and export; returns the export manifest."""
+    return cohort_report(spark, source, output, study, source_format)
