@@ -23,12 +23,15 @@ def long_form(
 ) -> DataFrame:
     """One row per input row and column in ``cols``: ``keys..., variable, value``.
 
-    Values are cast to ``value_type`` first; nulls are kept. Built with
-    ``unpivot``, which plans a single scan (an ``Expand``) rather than one scan
-    per column as a union of selects would.
+    Values are cast to ``value_type`` first; nulls are kept. Each input row is
+    turned into one row per column by a generator (``inline``), so the table is
+    scanned once, not once per column as a union of selects would; names with
+    spaces or dots are taken as they are.
     """
-    prepared = df.select(*[q(k) for k in keys], *[q(c).cast(value_type).alias(c) for c in cols])
-    return prepared.unpivot(list(keys), list(cols), variable, value)
+    structs = [
+        F.struct(F.lit(c).alias(variable), q(c).cast(value_type).alias(value)) for c in cols
+    ]
+    return df.select(*[q(k) for k in keys], F.inline(F.array(*structs)))
 
 
 def rows_from_struct_array(df: DataFrame, structs: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:

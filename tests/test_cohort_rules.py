@@ -194,3 +194,23 @@ def test_null_fall_through_can_be_kept(spark):
     ).collect()
     assert tuple(row[0]) == (None, None, None)
     assert tuple(row[1]) == ("c", 1, "Other")
+
+
+def test_all_text_input_cleans_the_same(spark, raw):
+    as_text = raw.select(*[F.col(c).cast("string").alias(c) for c in raw.columns])
+    measures = ["age", "trestbps", "chol", "thalch", "oldpeak", "ca", "num", "fbs", "exang"]
+    a = cl.clean(raw, S).select("id", *measures)
+    b = cl.clean(as_text, S).select(F.col("id").cast("int").alias("id"), *measures)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_names_with_spaces_and_dots(spark, enriched):
+    odd = enriched.withColumnRenamed("chol", "chol level").withColumnRenamed("sex", "patient.sex")
+    desc = {r["variable"]: r for r in summarize.descriptive_stats(odd, ["chol level"]).collect()}
+    assert desc["chol level"]["mean"] is not None
+    freq = summarize.frequencies(odd, ["patient.sex"]).collect()
+    assert sum(r["count"] for r in freq) == 12
+    t = stats.t_test(odd, ["chol level"], S.target_column).first()
+    assert t["variable"] == "chol level"
+    chi = stats.chi_square(odd, ["patient.sex"], S.target_column).first()
+    assert chi["chi2_statistic"] == 0.1604
