@@ -9,7 +9,8 @@ The report job is built so that each stage runs once:
    only the columns it needs, and a lost executor costs a retried task rather
    than a recomputation from the raw input;
 4. the thirteen BI tables are written as headed CSV, each replacing earlier
-   output of that name, several at a time. The manifest counts the rows of
+   output of that name, several at a time. The seven grouped tables come from
+   one grouping-sets aggregate, so they share a single pass over the data. The manifest counts the rows of
    the written summary files; the full table's count comes from its Parquet
    metadata, so it costs no extra pass.
 """
@@ -19,12 +20,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cohortlens.functions.columns import round_half_up
 
 from cohortlens.operators import profile as prof
 from cohortlens.operators import stats, summarize
 from cohortlens.operators.clean import clean, imputation_means, typed_for_imputation
 from cohortlens.operators.derive import enrich
+from cohortlens.operators.reshape import q
 from cohortlens.sources.csv import read_csv, write_csv
 from cohortlens.sources.tables import join_path, new_run_dir
 from cohortlens.study import HEART_STUDY, Study
@@ -129,6 +134,103 @@ def report_tables(enriched: DataFrame, study: Study = HEART_STUDY) -> dict[str,
     return {name: build(enriched) for name, build in report_builders(study).items()}
 
 
+def _grouping_id(keys: list[str], grouped: list[str]) -> int:
+    """The ``grouping_id()`` of a grouping set: bit set for each key not grouped, first key highest."""
+    n = len(keys)
+    return sum((0 if k in grouped else 1) << (n - 1 - i) for i, k in enumerate(keys))
+
+
+def grouped_report_tables(enriched: DataFrame, work: str, study: Study = HEART_STUDY) -> dict[str, DataFrame]:
+    """Exports 02 and 07 to 12 from one grouping-sets aggregate over the enriched table.
+
+    One scan computes counts, positives and means for every grouping the
+    exports need (outcome, age band, sex, risk level, severity, age band x sex
+    and each frequency column). The aggregated rows (a few per category value)
+    are written to ``work`` and each export reads its grouping from there, so
+    seven exports cost one pass over the data instead of seven.
+    """
+    s = study
+    names = s.export_names
+    y, score = s.target_column, s.score_column
+    keys = list(dict.fromkeys([y, s.age_band_column, s.sex_column, s.level_column, s.severity_column, *s.frequency_columns]))
+    sets = {
+        "outcome": [y],
+        "age": [s.age_band_column],
+        "level": [s.level_column],
+        "severity": [s.severity_column],
+        "age_sex": [s.age_band_column, s.sex_column],
+        **{f"freq:{c}": [c] for c in s.frequency_columns},
+    }
+    if s.sex_column not in s.frequency_columns:
+        sets["sex"] = [s.sex_column]
+    measures = list(s.measure_columns)
+    agg = enriched.groupingSets([[q(k) for k in g] for g in sets.values()], *[q(k) for k in keys]).agg(
+        F.grouping_id().alias("_gid"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(q(y)).cast("bigint").alias("_pos"),
+        F.avg(q(y)).alias("_rate"),
+        F.avg(q(score)).alias("_score"),
+        *[F.avg(q(m)).alias(f"_m{i}") for i, m in enumerate(measures)],
+    )
+    path = join_path(work, "grouped_summary")
+    agg.write.mode("overwrite").parquet(path)
+    summary = enriched.sparkSession.read.parquet(path)
+
+    def part(name: str) -> DataFrame:
+        return summary.where(F.col("_gid") == _grouping_id(keys, sets[name]))
+
+    rate = round_half_up(F.col("_rate") * 100.0, 2)
+    avg_score = round_half_up(F.col("_score"), 2)
+    sex_set = "sex" if "sex" in sets else f"freq:{s.sex_column}"
+
+    def rates(name: str, key: str) -> DataFrame:
+        return part(name).select(
+            q(key),
+            F.col("_n").alias("total_count"),
+            F.col("_pos").alias("disease_count"),
+            rate.alias("disease_rate_pct"),
+            avg_score.alias("avg_risk_score"),
+        )
+
+    freq = None
+    for c in s.frequency_columns:
+        one = part(f"freq:{c}").select(
+            F.lit(c).alias("variable"), q(c).cast("string").alias("category"), F.col("_n").alias("count")
+        )
+        freq = one if freq is None else freq.unionByName(one)
+    total = F.sum("count").over(Window.partitionBy("variable"))
+    frequencies = freq.select("variable", "category", "count", round_half_up(F.col("count") * 100.0 / total, 2).alias("percentage"))
+
+    group = part("outcome").select(
+        q(y),
+        F.col("_n").alias("count"),
+        *[round_half_up(F.col(f"_m{i}"), 2).alias(n) for i, n in enumerate(s.group_measure_names)],
+    ).withColumn("group", F.when(q(y) == 0, F.lit(s.group_labels[0])).otherwise(F.lit(s.group_labels[1])))
+    level_rank = F.array_position(F.array(*[F.lit(v) for v in s.level_labels]), q(s.level_column))
+    return {
+        names[1]: frequencies,
+        names[6]: group,
+        names[7]: rates("age", s.age_band_column).orderBy(s.age_band_column),
+        names[8]: rates(sex_set, s.sex_column),
+        names[9]: rates("level", s.level_column).drop("avg_risk_score").orderBy(level_rank),
+        names[10]: part("severity").select(
+            q(s.severity_column),
+            F.col("_n").alias("count"),
+            *[round_half_up(F.col(f"_m{i}"), 2).alias(n) for i, n in enumerate(s.severity_measure_names)],
+        ),
+        names[11]: part("age_sex")
+        .select(q(s.age_band_column), q(s.sex_column), F.col("_n").alias("count"), rate.alias("disease_rate_pct"))
+        .orderBy(q(s.age_band_column), q(s.sex_column)),
+    }
+
+
+def report_tables_one_pass(enriched: DataFrame, work: str, study: Study = HEART_STUDY) -> dict[str, DataFrame]:
+    """All thirteen BI tables, the grouped ones served by one aggregate pass."""
+    tables = report_tables(enriched, study)
+    tables.update(grouped_report_tables(enriched, work, study))
+    return {name: tables[name] for name in study.export_names}
+
+
 def write_tables(
     tables: dict[str, DataFrame],
     output: str,
@@ -187,7 +289,7 @@ def cohort_report(
         paths = enrich_job(raw, work, study)
         enriched = spark.read.parquet(paths[full])
         return write_tables(
-            report_tables(enriched, study),
+            report_tables_one_pass(enriched, work, study),
             output,
             lambda name: name != full,
             parallel=6,

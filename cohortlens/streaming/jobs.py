@@ -310,7 +310,8 @@ def write_report(spark: SparkSession, folders: list[str], output: str, work: str
         return {}
     paths = jobs.enrich_job(spark.read.parquet(*folders), work, study)
     enriched = spark.read.parquet(paths[study.export_names[12]])
-    tables = {name: jobs.report_table(enriched, name, study) for name in study.export_names[:12]}
+    tables = jobs.report_tables_one_pass(enriched, work, study)
+    tables = {name: tables[name] for name in study.export_names[:12]}
     return dict(jobs.write_tables(tables, output, lambda name: True))
 
 

@@ -214,3 +214,23 @@ def test_names_with_spaces_and_dots(spark, enriched):
     assert t["variable"] == "chol level"
     chi = stats.chi_square(odd, ["patient.sex"], S.target_column).first()
     assert chi["chi2_statistic"] == 0.1604
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_report_equals_per_table_builders(spark, scratch, folder):
+    from cohortlens.plans import queries
+    from conftest import data_dir
+
+    e = queries.enriched_records(spark, data_dir(folder))
+    path = os.path.join(scratch, "enriched")
+    e.write.parquet(path)
+    e = spark.read.parquet(path)
+    one_pass = jobs.grouped_report_tables(e, scratch, S)
+    assert len(one_pass) == 7
+    for name, table in one_pass.items():
+        want = jobs.report_table(e, name, S)
+        assert table.columns == want.columns, name
+        assert table.exceptAll(want).count() == 0 and want.exceptAll(table).count() == 0, name
+        assert [tuple(r) for r in table.collect()] == [tuple(r) for r in want.collect()] or name in (
+            "02_categorical_frequencies", "07_group_summary", "09_risk_by_sex", "11_severity_distribution"
+        ), name
