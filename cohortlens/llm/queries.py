@@ -1,42 +0,0 @@
-"""The operators of this subpackage applied to a folder of tables, one function for each."""
-
-from __future__ import annotations
-
-from pathlib import Path
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cohortlens.llm import byte_bpe, token_files
-from cohortlens.llm.checksums import ids_crc32, ids_sha256
-from cohortlens.llm.exact_dedup import mark_duplicates
-from cohortlens.llm.source_mix import mix_report
-from cohortlens.sources.tables import new_run_dir, read_table
-
-
-def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Which documents repeat another one's text, and which row of each group stays."""
-    return mark_duplicates(read_table(spark, root, "documents"))
-
-
-def token_file_index(spark: SparkSession, root: str) -> DataFrame:
-    """Write the token files of all documents and read back each one's place, size and checksum."""
-    path = new_run_dir(spark, "token-files")
-    definition = Path(token_files.default_tokenizer_path()).read_text(encoding="utf-8")
-    token_files.write_tokens(read_table(spark, root, "documents"), path, definition, end_id=1)
-    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
-
-
-def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Every document as byte-level BPE ids and back: number of ids, checksums of the ids and of the decoded bytes."""
-    ranks = byte_bpe.read_ranks(byte_bpe.default_ranks_path())
-    tokens = byte_bpe.encode(read_table(spark, root, "documents"), ranks, ["doc_id"])
-    tokens = tokens.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": ids_sha256("ids")})
-    decoded = byte_bpe.decode(tokens, ranks, ["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
-
-
-def source_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """The words taken from each document when sources are mixed by weights 5, 2 and 1, at most three times over."""
-    return mix_report(read_table(spark, root, "documents"), [5.0, 2.0, 1.0])
-
