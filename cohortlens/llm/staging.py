@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import new_run_dir
 
@@ -17,3 +18,8 @@ def staged(table: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def sent_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """``table``, sent to every task in a join if it has few enough rows; a larger one is joined by a shuffle."""
+    return F.broadcast(table) if table.count() <= most_rows else table
