@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. Text such as NaN, Infinity or n/a fails.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Leading or trailing white space, Unicode-aware (no-break spaces included).
 OUTER_WHITESPACE = r"(?U)^\s+|\s+$"
 MICROS_PER_DAY = 86_400_000_000

@@ -8,15 +8,23 @@ rows leave the executors. ``try_reflect`` returns text; a failing call gives nul
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _GAMMA = "org.apache.commons.math3.special.Gamma"
+_ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
 
 
+#: From here on Student's t is the normal distribution to more than six decimals.
+NORMAL_DOF = 1e7
+
+
 def _clamp01(p: Column) -> Column:
-    return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
+    """``p`` kept between 0 and 1; a tail that could not be computed stays null."""
+    return F.when(p.isNotNull(), F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0)))
 
 
 def chi2_upper_tail(stat: Column, dof: Column) -> Column:
@@ -44,4 +52,6 @@ def t_two_sided_p(t: Column, dof: Column) -> Column:
     p = F.try_reflect(F.lit(_BETA), F.lit("regularizedBeta"), x, (dof / 2.0).cast("double"), F.lit(0.5)).cast(
         "double"
     )
+    normal = F.try_reflect(F.lit(_ERF), F.lit("erfc"), (F.abs(t) / math.sqrt(2.0)).cast("double")).cast("double")
+    p = F.when(dof >= NORMAL_DOF, normal).otherwise(p)
     return F.when(t.isNull() | dof.isNull() | (dof <= 0), F.lit(None).cast("double")).otherwise(_clamp01(p))

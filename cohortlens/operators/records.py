@@ -1,8 +1,8 @@
 """Record state: the current row per record id, and upserts from a change feed.
 
-Both are keyed aggregates rather than sorts: the latest row per id is a
-``max_by`` (partial aggregation on each task, then one shuffle by id), and a
-change feed is first reduced to its latest change per id before it meets the
+The latest row per id is the first of a window, which Spark cuts to one row per
+id in each task before the shuffle. A change
+feed is first reduced to its latest change per id before it meets the
 record table, so the join is between one row per id on each side.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.reshape import q
@@ -18,8 +18,9 @@ from cohortlens.operators.reshape import q
 CHANGE_OPS = ("insert", "update", "delete")
 
 
-def _row_fingerprint(cols: Sequence[str]) -> Column:
-    return F.xxhash64(*[q(c) for c in cols])
+def row_fingerprint(cols: Sequence[str], seed: str = "") -> Column:
+    """A 64-bit hash of a row. The hash function skips nulls, so their places are hashed as well."""
+    return F.xxhash64(F.lit(seed), F.array(*[q(c).isNull() for c in cols]), *[q(c) for c in cols])
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -28,16 +29,14 @@ def latest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str] |
     Exact repeats collapse. Rows that share a key and its greatest ``order`` are
     resolved by a hash of the row, so the same input always keeps the same row.
     ``columns`` limits the row to the columns a caller needs (key and order are
-    always kept), so wide text columns are neither read nor shuffled.
+    always kept), so wide text columns are not shuffled; the same row is kept
+    whatever they are.
     """
-    if columns is not None:
-        keep = [key, order] + [c for c in columns if c not in (key, order)]
-        df = df.select(*[q(c) for c in keep])
-    cols = df.columns
-    latest = df.groupBy(q(key)).agg(
-        F.max_by(F.struct(*[q(c) for c in cols]), F.struct(q(order), _row_fingerprint(cols))).alias("_row")
-    )
-    return latest.select(*[F.col("_row").getField(c).alias(c) for c in cols])
+    keep = df.columns if columns is None else [key, order] + [c for c in columns if c not in (key, order)]
+    # Spark keeps one row per key in each task before it shuffles them.
+    newest = Window.partitionBy(q(key)).orderBy(q(order).desc(), F.col("_tie").desc())
+    ranked = df.select(*[q(c) for c in keep], row_fingerprint(df.columns).alias("_tie"))
+    return ranked.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").select(*[q(c) for c in keep])
 
 
 def latest_changes(changes: DataFrame, key: str, change_id: str, op: str, ops: Sequence[str] = CHANGE_OPS) -> DataFrame:

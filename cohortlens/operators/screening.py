@@ -78,12 +78,12 @@ def auc(df: DataFrame, score: str, target: str, scale: int = 6) -> DataFrame:
     return terms.agg(
         F.sum("positives").cast("bigint").alias("positives"),
         F.sum("negatives").cast("bigint").alias("negatives"),
-        F.sum(F.col("positives") * (F.col("_below") + 0.5 * F.col("negatives"))).alias("_wins"),
+        F.sum(F.col("positives").cast("double") * (F.col("_below") + 0.5 * F.col("negatives"))).alias("_wins"),
     ).select(
         F.coalesce(F.col("positives"), F.lit(0)).cast("bigint").alias("positives"),
         F.coalesce(F.col("negatives"), F.lit(0)).cast("bigint").alias("negatives"),
         round_half_up(
-            F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_wins") / (F.col("positives") * F.col("negatives"))),
+            F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_wins") / F.col("positives") / F.col("negatives")),
             scale,
         ).alias("auc"),
     )

@@ -51,8 +51,8 @@ def _pair_r(tag: str) -> Column:
     """
     varies = (F.col(f"xlo_{tag}") < F.col(f"xhi_{tag}")) & (F.col(f"ylo_{tag}") < F.col(f"yhi_{tag}"))
     r = F.try_divide(F.col(f"sxy_{tag}"), F.sqrt(F.col(f"sxx_{tag}") * F.col(f"syy_{tag}")))
-    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
-    return F.when(varies & (F.col(f"n_{tag}") >= 2), r)
+    bounded = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    return F.when(varies & (F.col(f"n_{tag}") >= 2) & r.isNotNull(), bounded)
 
 
 def _prepared(df: DataFrame, cols: Sequence[str], nulls: str) -> list[Column]:
@@ -81,7 +81,7 @@ def _zero_r(i: int, j: int) -> Column:
         return F.when(varies, F.lit(1.0))
     a, b = min(i, j), max(i, j)
     r = F.try_divide(F.col(f"c_{a}_{b}"), F.sqrt(F.col(f"v_{a}") * F.col(f"v_{b}")))
-    return F.when(varies & (F.col("n") >= 2), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return F.when(varies & (F.col("n") >= 2) & r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str], nulls: str = "pairwise", scale: int = 4) -> DataFrame:

@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.functions.columns import round_half_up
 
@@ -273,15 +274,17 @@ def cohort_report(
     study: Study = HEART_STUDY,
     source_format: str = "parquet",
     work: str | None = None,
+    schema: StructType | str | None = None,
 ) -> DataFrame:
     """Profile, clean once, analyse and export the thirteen BI tables under ``output``.
 
     Profile tables go to ``output/profile``. The enriched table is written once
     to the working folder ``work`` (a fresh folder under the shared
-    checkpoint folder by default) and every export reads it. Returns the
+    checkpoint folder by default) and every export reads it. ``schema`` types a
+    CSV source, which is read once more without it to infer the types. Returns the
     manifest of the thirteen exports: table name and data rows written.
     """
-    raw = read_source(spark, source, source_format)
+    raw = read_source(spark, source, source_format, schema)
     work = work or new_run_dir(spark, "cohort_report")
     full = study.export_names[12]
 
@@ -311,6 +314,13 @@ def export_tables(tables: dict[str, DataFrame], root: str, single_file: Callable
     return manifest(next(iter(tables.values())).sparkSession, counts)
 
 
-def run(spark: SparkSession, source: str, output: str, study: Study = HEART_STUDY, source_format: str = "parquet") -> DataFrame:
+def run(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    study: Study = HEART_STUDY,
+    source_format: str = "parquet",
+    schema: StructType | str | None = None,
+) -> DataFrame:
     """The whole job: profile, clean, analyse and export; returns the export manifest."""
-    return cohort_report(spark, source, output, study, source_format)
+    return cohort_report(spark, source, output, study, source_format, schema=schema)

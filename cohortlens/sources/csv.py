@@ -23,7 +23,9 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+#: Nulls are written as empty fields and empty text as "". Naming a null value that no text holds keeps them apart on reading.
 _READ_OPTIONS = {
+    "nullValue": "\u0000",
     "header": "true",
     "timestampFormat": TIMESTAMP_FORMAT,
     "multiLine": "true",

@@ -31,7 +31,7 @@ from cohortlens.operators import records
 from cohortlens.operators.derive import enrich
 from cohortlens.plans import jobs
 from cohortlens.sources.csv import read_csv
-from cohortlens.sources.tables import join_path, new_run_dir, path_exists, read_table, table_path
+from cohortlens.sources.tables import is_folder, join_path, new_run_dir, path_exists, read_table, table_path
 from cohortlens.study import HEART_STUDY, Study
 
 S = HEART_STUDY
@@ -54,8 +54,15 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Table ``name`` of folder ``root`` read as a stream (its schema from the stored file)."""
-    schema = spark.read.parquet(table_path(root, name)).schema
+    """Table ``name`` of folder ``root`` read as a stream, with the schema it is stored with.
+
+    The table may be one file or a folder of part files. One without any file
+    is an error, not an empty stream.
+    """
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema, files_per_batch=files_per_batch)
     return file_stream(spark, root, schema, f"{name}.parquet", files_per_batch)
 
 
@@ -117,10 +124,7 @@ def land_records(stream: DataFrame, landing: str, checkpoint: str):
     """
     cols = stream.columns
     keyed = stream.withColumns(
-        {
-            "_fp_a": F.xxhash64(*[F.col(c) for c in cols]),
-            "_fp_b": F.xxhash64(F.lit("b"), *[F.col(c) for c in reversed(cols)]),
-        }
+        {"_fp_a": records.row_fingerprint(cols), "_fp_b": records.row_fingerprint(cols[::-1], "b")}
     )
     deduped = keyed.dropDuplicates(["_fp_a", "_fp_b"]).drop("_fp_a", "_fp_b")
     return (

@@ -219,7 +219,7 @@ def test_names_with_spaces_and_dots(spark, enriched):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_one_pass_report_equals_per_table_builders(spark, scratch, folder):
     from cohortlens.plans import queries
-    from conftest import data_dir
+    from table_folders import data_dir
 
     e = queries.enriched_records(spark, data_dir(folder))
     path = os.path.join(scratch, "enriched")

@@ -14,7 +14,7 @@ from cohortlens.operators import screening
 from cohortlens.plans import jobs, queries
 from cohortlens.sources.csv import read_csv, write_csv
 from cohortlens.study import HEART_STUDY as S
-from conftest import data_dir
+from table_folders import data_dir
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,7 @@ from cohortlens.operators import profile, stats, summarize
 from cohortlens.operators.derive import enrich
 from cohortlens.plans import queries
 from cohortlens.study import HEART_STUDY as S
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def _plan(df) -> str:

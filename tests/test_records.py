@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import normalize_key
 from cohortlens.operators import quality, records
 from cohortlens.plans import queries
-from conftest import data_dir
+from table_folders import data_dir
 
 IMAGE = queries.IMAGE_COLUMNS
 

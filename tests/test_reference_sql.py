@@ -9,7 +9,7 @@ from cohortlens.plans import queries
 from cohortlens.streaming import jobs as streaming_jobs
 from cohortlens.plans.reference_sql import reference_sql
 from compare import diff, same_rows
-from conftest import data_dir
+from table_folders import data_dir
 
 TABLES = ("cohort_records", "record_changes", "upload_files", "upload_lines", "sites")
 SQL = reference_sql()

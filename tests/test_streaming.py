@@ -15,7 +15,7 @@ from cohortlens.operators.derive import enrich
 from cohortlens.sources.csv import read_csv, write_csv
 from cohortlens.plans import jobs, queries
 from cohortlens.streaming import jobs as sj
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def _split_into_files(df, folder, name, parts, order, scratch):

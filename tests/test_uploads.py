@@ -10,7 +10,7 @@ import pytest
 from cohortlens.operators.uploads import manifest_check
 from cohortlens.plans.queries import COHORT_CSV_FIELDS
 from cohortlens.sources.csv import parse_csv_lines
-from conftest import data_dir
+from table_folders import data_dir
 
 INT = re.compile(r"[+-]?[0-9]+")
 DEC = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
