@@ -21,7 +21,7 @@ LEAST_DICE = 0.8
 
 
 def with_word_pairs(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with ``pairs``, the distinct pairs of neighbouring words in ``text``, and ``size``, their number.
+    """``rows`` with ``pairs``, hashes of the distinct pairs of neighbouring words in ``text``, and ``size``, their number.
 
     Letters and digits make words, case is ignored and digits are all alike, as
     the versions of a licence have one wording. Exploding an array of
@@ -29,7 +29,7 @@ def with_word_pairs(rows: DataFrame, text: str) -> DataFrame:
     """
     words = F.split(F.trim(F.regexp_replace(F.translate(F.lower(F.col(text)), "123456789", "000000000"), r"[^\p{L}\p{N}]+", " ")), " ")
     later = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
-    pairs = F.array_distinct(F.transform(later, lambda word, i: F.concat_ws(" ", F.get("words", i), word)))
+    pairs = F.array_distinct(F.transform(later, lambda word, i: F.xxhash64(F.get("words", i), word)))
     rows = rows.withColumn("words", F.explode(F.array(words)))
     return rows.withColumn("pairs", F.explode(F.array(pairs))).drop("words").withColumn("size", F.size("pairs"))
 
