@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.distributions import chi2_upper_tail, t_two_sided_p
 from cohortlens.functions.columns import round_half_up
-from cohortlens.operators.reshape import join_null_safe, long_form, q, rows_from_struct_array
+from cohortlens.operators.reshape import long_form, q, rows_from_struct_array
 
 
 # --- Pearson correlation -------------------------------------------------------
@@ -256,21 +256,28 @@ def contingency(df: DataFrame, cols: Sequence[str], target: str, by: Sequence[st
     """Category x outcome counts per variable (and ``by`` group), empty cells as 0.
 
     Rows with a null category are dropped for that variable. The grid is every
-    category present times every outcome present among the variable's rows;
-    it is built from the aggregated counts, so its size is categories x
-    outcomes, independent of the row count.
+    category present times every outcome present among the variable's rows.
+    The table is aggregated once; empty cells come from those counts.
     """
     keys = list(by)
     long = long_form(df, cols, keys=keys + [target]).where(F.col("category").isNotNull())
     counts = long.groupBy(*[q(k) for k in keys], "variable", "category", q(target)).agg(
         F.count(F.lit(1)).alias("count")
     )
-    cats = counts.select(*[q(k) for k in keys], "variable", "category").distinct()
-    outs = counts.select(*[q(k) for k in keys], "variable", q(target)).distinct()
-    grid = join_null_safe(cats, outs, keys + ["variable"])
-    cells = join_null_safe(grid, counts, keys + ["variable", "category", target], how="left")
-    return cells.select(
-        *[q(k) for k in keys], "variable", "category", q(target), F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
+    present = F.collect_set(F.struct(q(target).alias("outcome"))).over(Window.partitionBy(*[q(k) for k in keys], "variable"))
+    rows = (
+        counts.withColumn("_present", present)
+        .groupBy(*[q(k) for k in keys], "variable", "category")
+        .agg(F.first("_present").alias("_present"), F.collect_list(F.struct(q(target).alias("outcome"), "count")).alias("_counted"))
+        .withColumn("_cell", F.explode("_present"))
+    )
+    same = F.filter("_counted", lambda c: c["outcome"].eqNullSafe(F.col("_cell.outcome")))
+    return rows.select(
+        *[q(k) for k in keys],
+        "variable",
+        "category",
+        F.col("_cell.outcome").alias(target),
+        F.coalesce(F.get(same, F.lit(0))["count"], F.lit(0)).cast("bigint").alias("count"),
     )
 
 

@@ -40,6 +40,9 @@ def test_summaries_scan_once(spark, scratch):
         "correlation_matrix": stats.correlation_matrix(e, list(S.measure_columns) + [S.target_column], "zero"),
         "target_correlations": stats.target_correlations(e, S.measure_columns, S.target_column),
         "t_test": stats.t_test(e, S.measure_columns, S.target_column),
+        "contingency": stats.contingency(e, S.frequency_columns, S.target_column),
+        "chi_square": stats.chi_square(e, S.frequency_columns, S.target_column),
+        "cramers_v": stats.cramers_v(e, S.frequency_columns, S.target_column),
     }
     for name, df in one_scan.items():
         plan = _plan(df)
