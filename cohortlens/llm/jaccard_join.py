@@ -12,6 +12,10 @@ lies in the regions of those shingles. The join then runs in two rounds:
    yet linked with each other are compared by their parity maps, which bound the
    distance from below, and the pairs left by their texts.
 
+A passage that very many documents quote would make large regions of unrelated
+sets. The order therefore puts common shingles last, behind those that few
+texts have. Any order gives the same result, as long as all sets follow it.
+
 Sets that are equal count once from the start. A null or empty text has no
 shingles and is linked with nothing; rows that repeat an id count as one
 document if their texts are equal, and as linked if not. An empty table gives an
@@ -34,6 +38,10 @@ from cohortlens.llm.staging import sent_if_small, staged
 BLOCK = 2_000
 #: Ids up to this number (64 MB) are sent to every task; more are joined by a shuffle.
 SENT_IDS = 4_000_000
+#: Shingles that a task counts together, to find those that several texts share.
+COUNTED_SHINGLES = 8_000_000
+#: Bits of the set of common shingles, 8 MB, of which a quarter may be set.
+COMMON_BITS, BITMAP_BITS = 1 << 26, 32768
 
 
 def window(size: int, percent: int) -> int:
@@ -52,8 +60,58 @@ def parity_map(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8), bitorder="little").view(np.uint64)
 
 
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """A bit for each hash modulo ``COMMON_BITS``, set for the shingles that most texts share.
+
+    All shingles are counted, a few million at a time, and those that several
+    texts have are summed. The least count for a bit is the power of two at
+    which they fit.
+    """
+
+    def count(batches):
+        held: list[np.ndarray] = []
+
+        def shared() -> pa.RecordBatch:
+            found = np.sort(np.concatenate([np.zeros(0, np.uint64), *held]))
+            first = np.flatnonzero(np.append(True, found[1:] != found[:-1])[: len(found)])
+            n = np.diff(np.append(first, len(found)))
+            slots = (found[first[n > 1]] % np.uint64(COMMON_BITS)).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n[n > 1].astype(np.int64))], names=["slot", "n"])
+
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for part in small_batches(texts):
+                held += shingle_sets([t or "" for t in texts[part]])
+                if sum(map(len, held)) >= COUNTED_SHINGLES:
+                    yield shared()
+                    held.clear()
+        yield shared()
+
+    counts = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.floor(F.log2(F.sum("n"))).alias("level"))
+    counts = staged(counts, "jaccard-common")
+    left, least = COMMON_BITS // 4, 64
+    for level, slots in counts.groupBy("level").count().orderBy(F.desc("level")).collect():  # at most 64 rows
+        left -= slots
+        if left < 0:
+            break
+        least = level
+    stretches = counts.where(F.col("level") >= least).groupBy(F.expr(f"slot div {BITMAP_BITS}").alias("stretch"))
+    bits = np.zeros((COMMON_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in stretches.agg(F.bitmap_construct_agg(F.col("slot") % BITMAP_BITS).alias("bits")).collect():  # at most 2,048 rows of 4 kB
+        bits[row["stretch"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
+def first_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles by whose regions a set meets all sets as alike: those that are not common come first."""
+    slot = shingles % np.uint64(COMMON_BITS)
+    is_common = (common[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return np.concatenate([shingles[~is_common], shingles[is_common]])[: window(len(shingles), percent)]
+
+
 def _signatures(docs: DataFrame, percent: int) -> DataFrame:
     """For each row (id, text): size and two checksums of its set, its first shingles and its parity map."""
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def sign(batches):
         for batch in batches:
@@ -66,7 +124,7 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
                         "size": pa.array([len(s) for s in sets], pa.int64()),
                         "sum": pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
                         "xor": pa.array([int(np.bitwise_xor.reduce(mixed(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                        "first": pa.array([s[: window(len(s), percent)].view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                        "first": pa.array([first_shingles(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                         "parity": pa.array([parity_map(s).tobytes() for s in sets], pa.binary()),
                     }
                 )
