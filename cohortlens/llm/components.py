@@ -13,6 +13,10 @@ def _nearest(edges: DataFrame) -> DataFrame:
     return staged(edges.groupBy("a").agg(F.min("b").alias("least")), "component-least")
 
 
+def _summary(edges: DataFrame):
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is connected with, for every id in ``edges`` (a, b).
 
@@ -25,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = staged(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component-edges"
     )
-    before = None
+    before = _summary(edges)  # stars to begin with take one round
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         larger = both.join(_nearest(both), "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
@@ -33,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = _nearest(larger)
         smaller = larger.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = staged(smaller.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "component-edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _summary(edges)
         if now == before:
             break
         before = now

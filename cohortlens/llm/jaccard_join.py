@@ -261,7 +261,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, text_col: str = "t
         .drop("n", "parts", "other")
     )
     pairs = blocks.groupBy("batch", "one", "two").applyInPandas(_open_pairs(percent), "a long, b long")
-    links = links.unionByName(_alike(pairs, docs, percent))
+    links = groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(_alike(pairs, docs, percent))
     groups = staged(connected_components(links), "jaccard-groups")
     return signed.select("id", "size").join(groups, "id", "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
