@@ -8,8 +8,8 @@ have equal anchors, so the strings of an anchor form a shard that can be judged
 by itself, and anchors that occur once need no suffix array at all. In a shard
 the suffixes are sorted by prefix doubling: each round refines the groups that
 are not told apart yet, until a group has ``length`` bytes in common. An anchor
-with very many strings is split; strings found once in a part are then
-compared with the other parts by a checksum.
+with very many strings is split; each part then lists a checksum of every distinct
+string it holds, and strings listed by several parts are repeated too.
 
 Texts that are equal are searched once and removed whole if long enough. A null
 text counts as empty. Rows that repeat, ids included, are texts of their own.
@@ -64,7 +64,7 @@ def anchor_runs(data: list[bytes], length: int) -> tuple[np.ndarray, ...]:
 
 
 def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each start, whether its string of ``length`` bytes starts elsewhere in ``starts`` too.
+    """For each start, a number shared by the starts of equal strings of ``length`` bytes, or -1 if no other in ``starts`` is equal.
 
     Larsson-Sadakane refinement: the suffixes are sorted by five bytes, then
     each round sorts those still in a group by the group of the suffix that
@@ -97,20 +97,20 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
         step = min(depth, length - depth)
         packed = np.sort((rank[at] << np.uint64(42)) | (rank[at + np.uint64(step)] << np.uint64(21)) | at)
         depth += step
-    repeated = np.zeros(size, bool)
+    same = np.full(size, -1)
     if len(at):
         # Only whole strings count: the others of a group may run over the end of their text.
         whole = np.zeros(size, bool)
         whole[starts] = True
         at = at[whole[at]]
-        names, counts = np.unique(rank[at].astype(np.int64), return_counts=True)
-        repeated[at] = counts[np.searchsorted(names, rank[at].astype(np.int64))] > 1
-    return repeated[starts]
+        names, member, counts = np.unique(rank[at].astype(np.int64), return_inverse=True, return_counts=True)
+        same[at] = np.where(counts[member] > 1, names[member], -1)
+    return same[starts]
 
 
 def _search_shard(length: int):
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        """Runs of repeated strings (start of the first, end of the last), and single strings of split anchors by checksum."""
+        """Runs of repeated strings (start of the first, end of the last), and one string of each kind in split anchors by checksum."""
         shard = shard.sort_values(["anchor", "part"], ignore_index=True)
         sizes = shard["piece"].map(len).to_numpy()
         group = (shard["anchor"].ne(shard["anchor"].shift()) | shard["part"].ne(shard["part"].shift())).cumsum().to_numpy()
@@ -135,17 +135,21 @@ def _search_pieces(pieces: pd.DataFrame, sizes: np.ndarray, length: int) -> pd.D
     owner = np.repeat(np.arange(len(pieces)), counts)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = begins[owner] + within
-    repeated = equal_strings(np.frombuffer(joined, np.uint8), starts, length)
+    same = equal_strings(np.frombuffer(joined, np.uint8), starts, length)
+    repeated = same >= 0
     place = pieces["first"].to_numpy()[owner] + within
     keys = pieces["key"].to_numpy()
     joins = np.append(False, repeated[1:] & repeated[:-1] & (owner[1:] == owner[:-1]))
     first = np.flatnonzero(repeated & ~joins)
     last = np.flatnonzero(repeated & ~np.append(joins[1:], False))
     found = pd.DataFrame({"key": keys[owner[first]], "start": place[first], "end": place[last] + length, "print": None})
-    alone = np.flatnonzero(~repeated & (pieces["parts"].to_numpy()[owner] > 1))
-    prints = [hashlib.blake2b(joined[s : s + length], digest_size=16).digest() for s in starts[alone].tolist()]
-    single = pd.DataFrame({"key": keys[owner[alone]], "start": place[alone], "end": place[alone] + length, "print": prints})
-    return pd.concat([found, single]) if len(single) else found
+    # Of equal strings the first stands for all: another part may hold the same string only once.
+    distinct = ~repeated
+    distinct[np.unique(same, return_index=True)[1]] = True
+    listed = np.flatnonzero(distinct & (pieces["parts"].to_numpy()[owner] > 1))
+    prints = [hashlib.blake2b(joined[s : s + length], digest_size=16).digest() for s in starts[listed].tolist()]
+    strings = pd.DataFrame({"key": keys[owner[listed]], "start": place[listed], "end": place[listed] + length, "print": prints})
+    return pd.concat([found, strings]) if len(strings) else found
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -182,9 +186,9 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
         _search_shard(length), "key binary, start long, end long, print binary"
     )
     searched = staged(searched, "repeated-strings")
-    single = searched.where("print is not null")
-    again = staged(single.groupBy("print").count().where("count > 1").select("print"), "split-anchor-repeats")
-    spans = searched.where("print is null").unionByName(single.join(again, "print").select(*searched.columns))
+    listed = searched.where("print is not null")
+    again = staged(listed.groupBy("print").count().where("count > 1").select("print"), "split-anchor-repeats")
+    spans = searched.where("print is null").unionByName(listed.join(again, "print").select(*searched.columns))
     return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
