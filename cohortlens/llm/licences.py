@@ -1,10 +1,11 @@
 """Licence notices in documents, by the Dice coefficient of word pairs.
 
-Every line of a text, and every paragraph of several lines, is reduced to its
-lower-case words and compared with the templates in ``licence_texts``: twice
-the word pairs in common, divided by the pairs of both. Two sets can only be as
-alike as their sizes are, so a passage meets the templates of a fitting size
-and no others.
+A text is reduced to its lower-case words, so line breaks and comment marks do
+not matter. Every run of its words that could be a notice, wherever it starts
+and ends, is compared with the templates in ``licence_texts``: twice the word
+pairs in common, divided by the pairs of both. Only texts that hold enough of a
+template's pairs are searched for it. Of runs that overlap, the one most like
+its template counts.
 
 A null or empty text holds no notice, and a document without one has no row.
 Rows that repeat an id count as one document.
@@ -21,7 +22,7 @@ LEAST_DICE = 0.8
 
 
 def with_word_pairs(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with ``pairs``, hashes of the distinct pairs of neighbouring words in ``text``, and ``size``, their number.
+    """``rows`` with ``pairs``, hashes of the pairs of neighbouring words in ``text``, in order.
 
     Letters and digits make words, case is ignored and digits are all alike, as
     the versions of a licence have one wording. Exploding an array of
@@ -29,15 +30,40 @@ def with_word_pairs(rows: DataFrame, text: str) -> DataFrame:
     """
     words = F.split(F.trim(F.regexp_replace(F.translate(F.lower(F.col(text)), "123456789", "000000000"), r"[^\p{L}\p{N}]+", " ")), " ")
     later = F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))
-    pairs = F.array_distinct(F.transform(later, lambda word, i: F.xxhash64(F.get("words", i), word)))
+    pairs = F.transform(later, lambda word, i: F.xxhash64(F.get("words", i), word))
     rows = rows.withColumn("words", F.explode(F.array(words)))
-    return rows.withColumn("pairs", F.explode(F.array(pairs))).drop("words").withColumn("size", F.size("pairs"))
+    return rows.withColumn("pairs", F.explode(F.array(pairs))).drop("words")
 
 
-def passages(text: Column) -> Column:
-    """The lines of ``text`` and its paragraphs of more than one line."""
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
-    return F.concat(F.split(text, r"\n"), paragraphs)
+def runs_like(template: Column, pairs: Column, least_dice: float) -> Column:
+    """The runs of ``pairs`` that are alike enough to ``template``: ``unlike`` (minus the Dice coefficient), ``licence``, ``start`` and ``end``.
+
+    A run begins and ends with a pair of the template, as others only make it less alike.
+    """
+    ratio = least_dice / (2 - least_dice)
+    known, size = template["pairs"], F.size(template["pairs"])
+    places = F.filter(F.transform(pairs, lambda pair, i: F.when(F.array_contains(known, pair), i)), lambda i: i.isNotNull())
+
+    def run(start: Column, end: Column) -> Column:
+        own = F.array_distinct(F.slice(pairs, start + 1, end - start + 1))
+        dice = 2 * F.size(F.array_intersect(own, known)) / (F.size(own) + size)
+        return F.struct((-dice).alias("unlike"), template["licence"].alias("licence"), start.alias("start"), end.alias("end"))
+
+    def runs_from(start: Column, at: Column, all_places: Column) -> Column:
+        # A run has at least ``ratio`` of the template's pairs; repeated ones make it longer than its distinct pairs.
+        near = F.filter(F.slice(all_places, at + 1, F.ceil(template["length"] / ratio).cast("int")), lambda end: end - start < template["length"] / ratio)
+        return F.transform(F.filter(near, lambda end: end - start + 1 >= size * ratio), lambda end: run(start, end))
+
+    # An array of one gives the places a name, so that they are found once.
+    runs = F.transform(F.array(places), lambda found: F.flatten(F.transform(found, lambda start, at: runs_from(start, at, found))))
+    return F.filter(F.flatten(runs), lambda r: r["unlike"] <= -least_dice)
+
+
+def apart(runs: Column) -> Column:
+    """The best of ``runs`` that do not overlap, the first by name of equals."""
+    none = F.filter(runs, lambda r: F.lit(False))
+    meets = lambda taken, r: F.exists(taken, lambda t: (t["start"] <= r["end"]) & (r["start"] <= t["end"]))
+    return F.aggregate(F.array_sort(runs), none, lambda taken, r: F.when(meets(taken, r), taken).otherwise(F.concat(taken, F.array(r))))
 
 
 def find_notices(
@@ -47,25 +73,21 @@ def find_notices(
     text_col: str = "text",
     id_col: str = "doc_id",
 ) -> DataFrame:
-    """For each document and licence found in it: ``licence``, ``notices`` (how many passages) and the best ``dice``.
-
-    A passage counts for the template most like it, the first by name of equals.
-    """
+    """For each document and licence found in it: ``licence``, ``notices`` (how many passages) and the best ``dice``."""
     known = with_word_pairs(docs.sparkSession.createDataFrame(templates, "licence string, template string"), "template")
-    known = known.select("licence", F.col("pairs").alias("template"), F.col("size").alias("template_size"))
+    known = known.select("licence", F.array_distinct("pairs").alias("pairs"), F.size("pairs").alias("length"))
+    every = known.agg(F.array_distinct(F.flatten(F.collect_list("pairs")))).first()[0]
+    known = known.agg(F.collect_list(F.struct("licence", "pairs", "length")).alias("templates"))
+
     ratio = least_dice / (2 - least_dice)
-    sizes = F.sequence(F.ceil(F.col("template_size") * ratio).cast("int"), F.floor(F.col("template_size") / ratio).cast("int"))
-    known = known.withColumn("size", F.explode(sizes))
-
-    parts = docs.select(F.col(id_col).alias("id"), F.posexplode(passages(F.col(text_col))).alias("place", "passage"))
-    found = (
-        with_word_pairs(parts, "passage")
-        .join(F.broadcast(known), "size")
-        .withColumn("dice", 2 * F.size(F.array_intersect("pairs", "template")) / (F.col("size") + F.col("template_size")))
-        .where(F.col("dice") >= least_dice)
-    )
-    best = found.groupBy("id", "place").agg(F.min(F.struct((-F.col("dice")).alias("unlike"), "licence")).alias("best"))
+    texts = with_word_pairs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text").select("id", "pairs")
+    held = F.array_distinct(F.filter("pairs", lambda pair: pair.isin(every)))
+    texts = texts.withColumn("held", F.explode(F.array(held))).where(F.size("held") > 0).crossJoin(F.broadcast(known))
+    likely = F.filter("templates", lambda t: F.size(F.array_intersect("held", t["pairs"])) >= F.size(t["pairs"]) * ratio)
+    texts = texts.select("id", "pairs", F.explode(F.array(likely)).alias("likely")).where(F.size("likely") > 0)
+    runs = F.flatten(F.transform("likely", lambda t: runs_like(t, F.col("pairs"), least_dice)))
+    found = texts.select("id", F.explode(F.array(runs)).alias("runs")).select("id", F.explode(apart(F.col("runs"))).alias("notice"))
     return (
-        best.groupBy(F.col("id").alias(id_col), F.col("best.licence").alias("licence"))
-        .agg(F.count("*").alias("notices"), F.max(-F.col("best.unlike")).alias("dice"))
+        found.groupBy(F.col("id").alias(id_col), F.col("notice.licence").alias("licence"))
+        .agg(F.count("*").alias("notices"), F.max(-F.col("notice.unlike")).alias("dice"))
     )
