@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import byte_bpe, language_id, token_files
+from cohortlens.llm import byte_bpe, fill_in_middle, language_id, personal_data, token_files
 from cohortlens.llm.checksums import ids_crc32, ids_sha256
 from cohortlens.llm.exact_dedup import mark_duplicates
+from cohortlens.llm.filter_audit import audit_filters
 from cohortlens.llm.jaccard_join import near_duplicate_groups
 from cohortlens.llm.licences import find_notices
 from cohortlens.llm.pitman_yor import score_texts
@@ -87,3 +88,40 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
     """Which licences the documents name, how often, and how closely the best notice follows the known wording."""
     return find_notices(read_table(spark, root, "documents"))
+
+
+def filter_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order of applying them."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: how much of each kind patterns find, and where all of it lies.
+
+    The numbers and ``base_sha256`` cover what the patterns find; ``spans`` also lists what the field adds.
+    """
+    docs = read_table(spark, root, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training and put back: its form and both checksums."""
+    made = fill_in_middle.arrange(read_table(spark, root, "documents"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.put_back("output", "form"), 256).alias("restored_sha256"),
+    )
