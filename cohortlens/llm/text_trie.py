@@ -8,11 +8,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.staging import staged
+from cohortlens.llm.staging import sent_if_small, staged
 
 #: Characters of the first prefixes, and by how much they grow where too many texts share one.
 PREFIX = 64
 GROWTH = 8
+#: Bytes of prefixes that may be sent to every task; more are joined by a shuffle.
+SENT_BYTES = 64 << 20
 
 
 class _Node:
@@ -103,7 +105,9 @@ def range_starts(docs: DataFrame, text_col: str, most_bytes: int) -> list[bytes]
         counted.append(sizes.where(~large).select("prefix", "bytes"))
         if sizes.where(large).isEmpty():
             break
-        texts = texts.join(sizes.where(large).select("prefix"), prefix == F.col("prefix"), "left_semi")
+        # A character takes at most four bytes.
+        shared = sent_if_small(sizes.where(large).select("prefix"), SENT_BYTES // (4 * length))
+        texts = texts.join(shared, prefix == F.col("prefix"), "left_semi")
         length *= GROWTH
     prefixes = counted[0]
     for more in counted[1:]:
