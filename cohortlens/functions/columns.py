@@ -99,7 +99,8 @@ def recode(col: Column, mapping: Iterable[tuple[object, str]], default: str, kee
     return F.when(col.isNotNull(), expr) if keep_null else expr
 
 
-def _rule_test(rule) -> Column:
+def rule_test(rule) -> Column:
+    """Whether a row scores the points of ``rule``; null where its column is."""
     c = F.col(rule.column)
     if rule.op == "is_true":
         return c == F.lit(True)
@@ -117,7 +118,7 @@ def _rule_test(rule) -> Column:
 
 def points_score(rules) -> Column:
     """Integer sum of each rule's points where its test holds; a null test scores 0."""
-    terms = [F.when(_rule_test(r), F.lit(int(r.points))).otherwise(F.lit(0)) for r in rules]
+    terms = [F.when(rule_test(r), F.lit(int(r.points))).otherwise(F.lit(0)) for r in rules]
     if not terms:
         return F.lit(0)
     return reduce(lambda a, b: a + b, terms).cast("int")

@@ -141,6 +141,19 @@ def category_spellings(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.select("variable", "spelling", "canonical", "rows", variants.alias("variants"))
 
 
+def unparsable_tests(df: DataFrame, number_cols: Sequence[str], flag_cols: Sequence[str]) -> dict[str, Column]:
+    """For each column, whether a value is present that cleaning turns into null."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    tests = {}
+    for c in number_cols:
+        raw = q(c).cast("string")
+        tests[c] = raw.isNotNull() & (raw != "") & finite_number(q(c), types[c]).isNull()
+    for c in flag_cols:
+        raw = q(c).cast("string")
+        tests[c] = raw.isNotNull() & ~F.upper(raw).isin("TRUE", "FALSE")
+    return tests
+
+
 def unparsable_values(df: DataFrame, number_cols: Sequence[str], flag_cols: Sequence[str]) -> DataFrame:
     """Present values that cleaning turns into null, with their row counts.
 
@@ -148,16 +161,10 @@ def unparsable_values(df: DataFrame, number_cols: Sequence[str], flag_cols: Sequ
     decimal once outer spaces are removed; a flag column lists values that are
     not ``TRUE`` / ``FALSE`` after upper-casing (without trimming).
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    structs = []
-    for c in number_cols:
-        raw = q(c).cast("string")
-        bad = raw.isNotNull() & (raw != "") & finite_number(q(c), types[c]).isNull()
-        structs.append(F.struct(F.lit(c).alias("column_name"), F.when(bad, raw).alias("raw_value")))
-    for c in flag_cols:
-        raw = q(c).cast("string")
-        bad = raw.isNotNull() & ~F.upper(raw).isin("TRUE", "FALSE")
-        structs.append(F.struct(F.lit(c).alias("column_name"), F.when(bad, raw).alias("raw_value")))
+    structs = [
+        F.struct(F.lit(c).alias("column_name"), F.when(bad, q(c).cast("string")).alias("raw_value"))
+        for c, bad in unparsable_tests(df, number_cols, flag_cols).items()
+    ]
     pairs = rows_from_struct_array(df, structs).where(F.col("raw_value").isNotNull())
     return pairs.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -204,6 +211,7 @@ __all__ = [
     "numeric_summary",
     "table_shape",
     "top_values",
+    "unparsable_tests",
     "unparsable_values",
 ]
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import normalize_key, round_half_up
+from cohortlens.operators.profile import missing_by_group, unparsable_tests
 from cohortlens.operators.reshape import join_null_safe, q
 
 MICROS_PER_DAY = 86_400_000_000
@@ -106,3 +107,55 @@ def match_sites(df: DataFrame, site: str, sites: DataFrame, site_code: str, attr
     """Left-join site attributes onto an already aggregated per-site table."""
     lookup = sites.select(q(site_code).alias(site), *[q(a) for a in attrs])
     return join_null_safe(df, lookup, [site], how="left")
+
+
+def withhold_small_groups(df: DataFrame, keys: Sequence[str], person: str, least: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` without the groups of equal ``keys`` that hold fewer than ``least`` different persons, and the groups.
+
+    Null is a value of a key, and rows without a person add none, so sending rows
+    again never releases a group. The groups say how many ``rows`` and ``persons``
+    each has and whether it is ``released``.
+    """
+    persons = df.groupBy(*map(q, keys), q(person)).agg(F.count(F.lit(1)).alias("rows"))
+    groups = persons.groupBy(*map(q, keys)).agg(F.sum("rows").alias("rows"), F.count(q(person)).alias("persons"))
+    groups = groups.withColumn("released", F.col("persons") >= least)
+    return join_null_safe(df, groups.where("released").select(*map(q, keys)), keys), groups
+
+
+def site_quality_scores(
+    df: DataFrame,
+    site: str,
+    key: str,
+    event_ts: str,
+    arrival_ts: str,
+    clinical_cols: Sequence[str],
+    number_cols: Sequence[str],
+    flag_cols: Sequence[str],
+    zero_cols: Sequence[str] = (),
+    zero_text_cols: Sequence[str] = (),
+    late_after_days: float = 7.0,
+    scale: int = 6,
+) -> DataFrame:
+    """One score per site for following up on its data: the mean of four percentages, higher being worse.
+
+    They are the values missing, the values that can't be parsed, the exact re-sends
+    and the late arrivals. Sites with equal scores share a rank.
+    """
+    missing = missing_by_group(df, site, clinical_cols, zero_cols, zero_text_cols).groupBy(q(site)).agg(F.sum("missing").alias("_missing"))
+    tests = unparsable_tests(df, number_cols, flag_cols)
+    unparsable = df.groupBy(q(site)).agg(sum((F.count_if(bad) for bad in tests.values()), F.lit(0)).alias("_unparsable"))
+    repeats = duplicate_report(df, site, key).select(q(site), "rows", "exact_repeats")
+    late = late_arrivals(df, site, event_ts, arrival_ts, late_after_days).select(q(site), "late_rows")
+    joined = repeats
+    for other in (missing, unparsable, late):
+        joined = join_null_safe(joined, other, [site])
+    shares = {
+        "missing_pct": F.col("_missing") * 100.0 / (len(clinical_cols) * F.col("rows")),
+        "unparsable_pct": F.col("_unparsable") * 100.0 / (len(tests) * F.col("rows")),
+        "repeat_pct": F.col("exact_repeats") * 100.0 / F.col("rows"),
+        "late_pct": F.col("late_rows") * 100.0 / F.col("rows"),
+    }
+    scored = joined.select(q(site), "rows", *[value.alias(name) for name, value in shares.items()])
+    score = round_half_up(sum(F.col(name) for name in shares) / len(shares), scale)
+    # One row per site is left by now.
+    return scored.withColumn("score", score).withColumn("follow_up_rank", F.rank().over(Window.orderBy(F.col("score").desc())))

@@ -109,3 +109,43 @@ def apply_changes(
 def current_records(state: DataFrame) -> DataFrame:
     """Live records of a state table: deleted markers removed."""
     return state.where(~F.col("is_deleted")).drop("is_deleted")
+
+
+def record_history(
+    deliveries: DataFrame,
+    changes: DataFrame,
+    key: str,
+    arrived_at: str,
+    image_cols: Sequence[str],
+    change_key: str = "record_id",
+    change_id: str = "change_id",
+    changed_at: str = "changed_at",
+    op: str = "op",
+) -> DataFrame:
+    """Every state of each record with the time it was in force.
+
+    A record's entries are its deliveries by arrival, one for each arrival time, and
+    then its changes by id. An entry takes effect at the latest time among it and
+    those before, so time never runs backwards, and ends when the next one does. A
+    delete ends a state and starts none. Columns a change doesn't carry are null.
+    """
+    first = Window.partitionBy(q(key), q(arrived_at)).orderBy(F.col("_tie").desc())
+    delivered = deliveries.withColumn("_tie", row_fingerprint(deliveries.columns)).withColumn("_copy", F.row_number().over(first)).where("_copy = 1")
+    entries = delivered.select(
+        *map(q, image_cols), F.lit(None).cast("bigint").alias("change_id"), q(arrived_at).alias("_at"), F.lit(False).alias("_deleted")
+    )
+    images = [
+        q(change_key).alias(key) if c == key else q(c) if c in changes.columns else F.lit(None).cast(deliveries.schema[c].dataType).alias(c)
+        for c in image_cols
+    ]
+    changed = changes.where(q(op).isin(*CHANGE_OPS)).select(
+        *images, q(change_id).alias("change_id"), q(changed_at).alias("_at"), (q(op) == "delete").alias("_deleted")
+    )
+    # Deliveries have no change id and so come first.
+    in_order = Window.partitionBy(q(key)).orderBy(F.col("change_id").asc_nulls_first(), "_at")
+    dated = entries.unionByName(changed).withColumns(
+        {"valid_from": F.max("_at").over(in_order), "version": F.count_if(~F.col("_deleted")).over(in_order).cast("int")}
+    )
+    dated = dated.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    rest = [q(c) for c in image_cols if c != key]
+    return dated.where(~F.col("_deleted")).select(q(key), "version", "change_id", "valid_from", "valid_to", *rest)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import round_half_up
+from cohortlens.operators.ordered import running_totals
 from cohortlens.operators.reshape import long_form, q, rows_from_struct_array
 
 
@@ -89,6 +90,47 @@ def auc(df: DataFrame, score: str, target: str, scale: int = 6) -> DataFrame:
     )
 
 
+def auc_by_group(df: DataFrame, group: str, score: str, target: str, work: str) -> DataFrame:
+    """Per group, the area under the ROC curve of a score of any number of values: ``group, auc``.
+
+    It is null where a group has one outcome only. Rows without a score are left
+    out. ``work`` is a folder for the counts in the order of the score.
+    """
+    counts = df.where(q(score).isNotNull()).groupBy(q(group), q(score)).agg(
+        F.count_if(q(target) == 1).alias("positives"), F.count_if(q(target) == 0).alias("negatives")
+    )
+    ranked = running_totals(counts, [group, score], ["negatives"], work)
+    # Twice the wins, so that ties stay whole numbers. Negatives of earlier groups come off again below.
+    whole = "decimal(38,0)"
+    wins = F.col("positives").cast(whole) * (2 * F.col("negatives_before") + F.col("negatives")).cast(whole)
+    totals = ranked.groupBy(q(group)).agg(
+        F.sum("positives").alias("_p"), F.sum("negatives").alias("_n"), F.min("negatives_before").alias("_earlier"), F.sum(wins.cast(whole)).alias("_wins")
+    )
+    p, n = F.col("_p").cast(whole), F.col("_n").cast(whole)
+    own = (F.col("_wins").cast(whole) - (2 * p * F.col("_earlier").cast(whole)).cast(whole)).cast("double")
+    return totals.select(q(group), F.try_divide(own, 2 * F.col("_p").cast("double") * n.cast("double")).alias("auc"))
+
+
+def equal_groups(df: DataFrame, score: str, target: str, groups: int, work: str) -> DataFrame:
+    """Observed and predicted rates in ``groups`` groups of rows by ascending score, their sizes differing by one at most.
+
+    ``work`` is a folder for the rows in the order of the score. Rows with one score
+    may fall on either side of a cut.
+    """
+    rows = df.select(q(score).alias("p"), q(target).alias("y"), F.lit(1).cast("long").alias("row"), F.monotonically_increasing_id().alias("tie"))
+    ranked = running_totals(rows, ["p", "tie"], ["row"], work)
+    total = ranked.agg(F.count(F.lit(1)).alias("total"))
+    placed = ranked.join(F.broadcast(total)).withColumn("decile", (F.floor(F.col("row_before") * groups / F.col("total")) + 1).cast("int"))
+    return placed.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("total_count"),
+        F.count_if(F.col("y") == 1).alias("disease_count"),
+        (F.count_if(F.col("y") == 1) / F.count(F.lit(1))).alias("observed_rate"),
+        F.avg("p").alias("mean_probability"),
+        F.min("p").alias("min_probability"),
+        F.max("p").alias("max_probability"),
+    )
+
+
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     """``bins`` equal-width bins per column between its min and max, all bins listed.
 

@@ -195,19 +195,28 @@ def t_test_moments(df: DataFrame, cols: Sequence[str], target: str, by: Sequence
     return rows_from_struct_array(wide, structs, keys=by)
 
 
+def pooled_t(n0: Column, m0: Column, v0: Column, n1: Column, m1: Column, v1: Column) -> tuple[Column, Column]:
+    """Student's pooled t of two groups given by size, mean and sample variance, and its degrees of freedom.
+
+    It is null with an empty group, fewer than three values or no variance.
+    """
+    n0, n1 = n0.cast("double"), n1.cast("double")
+    dof = n0 + n1 - 2
+    s2 = ((n0 - 1) * v0 + (n1 - 1) * v1) / dof
+    defined = (n0 > 0) & (n1 > 0) & (dof > 0) & (s2 > 0)
+    return F.when(defined, (m0 - m1) / F.sqrt(s2 * (1.0 / n0 + 1.0 / n1))), dof
+
+
 def _t_statistic(m: DataFrame) -> DataFrame:
     """Adds ``t`` and ``p`` (Student's pooled test) to a table of ``t_test_moments``."""
-    n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
     v0 = F.when(F.col("lo0") == F.col("hi0"), F.lit(0.0)).otherwise(F.col("v0"))
     v1 = F.when(F.col("lo1") == F.col("hi1"), F.lit(0.0)).otherwise(F.col("v1"))
-    dof = n0 + n1 - 2
-    s2 = ((n0 - 1) * v0 + (n1 - 1) * v1) / dof
-    defined = (n0 > 0) & (n1 > 0) & (dof > 0) & (s2 > 0)
-    t = F.when(defined, (F.col("m0") - F.col("m1")) / F.sqrt(s2 * (1.0 / n0 + 1.0 / n1)))
+    t, dof = pooled_t(F.col("n0"), F.col("m0"), v0, F.col("n1"), F.col("m1"), v1)
     return m.withColumn("t", t).withColumn("dof", dof).withColumn("p", t_two_sided_p(F.col("t"), F.col("dof")))
 
 
-def _significant(p: Column, alpha: float) -> Column:
+def significance(p: Column, alpha: float) -> Column:
+    """``Yes`` where ``p`` is below ``alpha``, else ``No``."""
     return F.when(p < alpha, F.lit("Yes")).otherwise(F.lit("No"))
 
 
@@ -227,7 +236,7 @@ def t_test(df: DataFrame, cols: Sequence[str], target: str, alpha: float = 0.05)
         round_half_up(F.col("m1") - F.col("m0"), 2).alias("mean_difference"),
         round_half_up(F.col("t"), 4).alias("t_statistic"),
         round_half_up(F.col("p"), 6).alias("p_value"),
-        _significant(F.col("p"), alpha).alias("significant"),
+        significance(F.col("p"), alpha).alias("significant"),
         F.lit(float(alpha)).alias("significance_level"),
     )
 
@@ -245,7 +254,7 @@ def grouped_t_test(
         round_half_up(F.col("m1") - F.col("m0"), 2).alias("mean_difference"),
         round_half_up(F.col("t"), 4).alias("t_statistic"),
         round_half_up(F.col("p"), 6).alias("p_value"),
-        _significant(F.col("p"), alpha).alias("significant"),
+        significance(F.col("p"), alpha).alias("significant"),
     )
 
 
@@ -334,7 +343,7 @@ def chi_square(df: DataFrame, cols: Sequence[str], target: str, alpha: float = 0
         round_half_up(F.col("p"), 6).alias("p_value"),
         round_half_up(F.col("v"), 4).alias("cramers_v"),
         _effect_size(F.col("v")).alias("effect_size"),
-        _significant(F.col("p"), alpha).alias("significant"),
+        significance(F.col("p"), alpha).alias("significant"),
     )
 
 
@@ -361,5 +370,5 @@ def grouped_chi_square(df: DataFrame, by: str, cols: Sequence[str], target: str,
         round_half_up(F.col("chi2"), 4).alias("chi2_statistic"),
         F.col("dof").alias("degrees_of_freedom"),
         round_half_up(F.col("p"), 6).alias("p_value"),
-        _significant(F.col("p"), alpha).alias("significant"),
+        significance(F.col("p"), alpha).alias("significant"),
     )

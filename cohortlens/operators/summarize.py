@@ -136,3 +136,25 @@ def yearly_trend(df: DataFrame, ts: str, target: str, score: str, age: str, scal
             round_half_up(F.avg(q(age)), scale).alias("avg_age"),
         )
     )
+
+
+def standardised_rates(df: DataFrame, group: str, strata: Sequence[str], target: str) -> DataFrame:
+    """Outcomes of each group next to those expected from the strata its rows belong to.
+
+    Every row is expected to have the outcome at the rate of its stratum over all
+    groups. ``disease_ratio`` is observed over expected, and ``standardised_rate_pct``
+    that ratio of the overall rate. Rows are counted by group and stratum once;
+    everything after works on those counts. A null group or stratum is a value.
+    """
+    cells = df.groupBy(q(group), *map(q, strata)).agg(F.count(F.lit(1)).alias("_n"), F.sum(q(target)).cast("bigint").alias("_y"))
+    stratum = Window.partitionBy(*map(q, strata))
+    expected = F.col("_n") * (F.sum("_y").over(stratum) / F.sum("_n").over(stratum))
+    groups = cells.withColumn("_expected", expected).groupBy(q(group)).agg(
+        F.sum("_n").alias("total_count"), F.sum("_y").alias("disease_count"), F.sum("_expected").alias("expected_count")
+    )
+    everywhere = Window.partitionBy()
+    ratio = F.try_divide(F.col("disease_count").cast("double"), F.col("expected_count"))
+    overall = F.sum("disease_count").over(everywhere) / F.sum("total_count").over(everywhere)
+    return groups.select(
+        q(group), "total_count", "disease_count", "expected_count", ratio.alias("disease_ratio"), (100 * ratio * overall).alias("standardised_rate_pct")
+    )

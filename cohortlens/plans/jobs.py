@@ -17,21 +17,23 @@ The report job is built so that each stage runs once:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.columns import round_half_up
 
+from cohortlens.operators import model as ml
 from cohortlens.operators import profile as prof
-from cohortlens.operators import stats, summarize
+from cohortlens.operators import screening, stats, summarize
 from cohortlens.operators.clean import clean, imputation_means, typed_for_imputation
 from cohortlens.operators.derive import enrich
-from cohortlens.operators.reshape import q
-from cohortlens.sources.csv import read_csv, write_csv
+from cohortlens.operators.reshape import join_null_safe, q
+from cohortlens.sources.csv import parse_csv_lines, read_csv, write_csv
 from cohortlens.sources.tables import join_path, new_run_dir
 from cohortlens.study import HEART_STUDY, Study
 
@@ -40,7 +42,7 @@ MANIFEST_SCHEMA = "table_name string, row_count bigint"
 
 def written_csv_rows(spark: SparkSession, path: str) -> int:
     """Data rows in the headed CSV folder ``path``, counted from the written files."""
-    return read_csv(spark, path).count()
+    return read_csv(spark, path, multi_line=True).count()
 
 
 def manifest(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -260,51 +262,60 @@ def write_tables(
         return list(pool.map(one, tables.items()))
 
 
-def read_source(spark: SparkSession, source: str, source_format: str = "parquet", schema=None) -> DataFrame:
+def read_source(spark: SparkSession, source: str, source_format: str = "parquet", schema=None, multi_line: bool = False) -> DataFrame:
     """Read the raw table from Parquet, or from headed CSV (typed by ``schema`` when given)."""
     if source_format == "csv":
-        return read_csv(spark, source, schema)
+        return read_csv(spark, source, schema, multi_line)
     return spark.read.format(source_format).load(source)
 
 
-def cohort_report(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    study: Study = HEART_STUDY,
-    source_format: str = "parquet",
-    work: str | None = None,
-    schema: StructType | str | None = None,
-) -> DataFrame:
-    """Profile, clean once, analyse and export the thirteen BI tables under ``output``.
+def report_on(raw: DataFrame, output: str, study: Study = HEART_STUDY, work: str | None = None) -> tuple[list[tuple[str, int]], DataFrame]:
+    """Profile ``raw``, clean it once, analyse it and export the thirteen BI tables under ``output``.
 
-    Profile tables go to ``output/profile``. The enriched table is written once
-    to the working folder ``work`` (a fresh folder under the shared
-    checkpoint folder by default) and every export reads it. ``schema`` types a
-    CSV source, which is read once more without it to infer the types. Returns the
-    manifest of the thirteen exports: table name and data rows written.
+    Profile tables go to ``output/profile``. The enriched table is written once to
+    the working folder ``work`` (a fresh folder under the shared checkpoint folder
+    by default) and every export reads it. Returns the name and rows of each export,
+    and the cleaned table.
     """
-    raw = read_source(spark, source, source_format, schema)
+    spark = raw.sparkSession
     work = work or new_run_dir(spark, "cohort_report")
     full = study.export_names[12]
 
-    def exports() -> list[tuple[str, int]]:
+    def exports() -> tuple[list[tuple[str, int]], DataFrame]:
         paths = enrich_job(raw, work, study)
         enriched = spark.read.parquet(paths[full])
-        return write_tables(
+        counts = write_tables(
             report_tables_one_pass(enriched, work, study),
             output,
             lambda name: name != full,
             parallel=6,
             known_rows={full: enriched.count()},
         )
+        return counts, enriched.select(*[q(c) for c in raw.columns])
 
     # Profiling and the exports read the raw table independently; running
     # them side by side keeps the executors busy with two job streams.
     with ThreadPoolExecutor(max_workers=2) as pool:
         profiling = pool.submit(raw_profile_job, raw, join_path(output, "profile"), study)
-        counts = pool.submit(exports).result()
+        done = pool.submit(exports).result()
         profiling.result()
+    return done
+
+
+def cohort_report(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    study: Study = HEART_STUDY,
+    source_format: str = "parquet",
+    work: str | None = None,
+    schema: StructType | str | None = None,
+) -> DataFrame:
+    """The whole report of a stored table; returns the manifest of the thirteen exports: name and data rows written.
+
+    ``schema`` gives the types of a CSV source. Without it they are inferred, which reads the source once more.
+    """
+    counts, _ = report_on(read_source(spark, source, source_format, schema), output, study, work)
     return manifest(spark, counts)
 
 
@@ -321,6 +332,90 @@ def run(
     study: Study = HEART_STUDY,
     source_format: str = "parquet",
     schema: StructType | str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """The whole job: profile, clean, analyse and export; returns the export manifest."""
-    return cohort_report(spark, source, output, study, source_format, schema=schema)
+    """The whole job from a stored table: profile, clean, analyse and export; returns the cleaned table."""
+    return report_on(read_source(spark, source, source_format, schema, multi_line), output, study)[1]
+
+
+def upload_report(lines: DataFrame, fields: Sequence[tuple[str, str]], output: str, study: Study = HEART_STUDY) -> DataFrame:
+    """The whole job from uploaded CSV files held one line per row; returns the cleaned table.
+
+    ``fields`` is the schema of the files. Lines that don't keep to it are written to
+    ``output/quarantine`` with a reason, and change nothing else.
+    """
+    spark = lines.sparkSession
+    loaded = join_path(new_run_dir(spark, "upload_report"), "accepted")
+    accepted, quarantined = parse_csv_lines(lines, fields)
+    accepted.write.parquet(loaded)
+    quarantined.write.mode("overwrite").parquet(join_path(output, "quarantine"))
+    return report_on(spark.read.parquet(loaded), output, study)[1]
+
+
+# --- The risk model -------------------------------------------------------------------------
+
+
+def fit_risk_model(raw: DataFrame, folder: str, study: Study = HEART_STUDY, keep: Sequence[str] = ()) -> DataFrame:
+    """Fit the disease-risk model to ``raw`` and save it in ``folder`` with the imputation means that go with it.
+
+    Returns every row's id, outcome, score, ``keep`` columns and ``probability``. The
+    model inputs are written once; fitting and scoring both read that file instead
+    of computing the cleaned, enriched cohort again.
+    """
+    means = materialize_means(raw, join_path(folder, "imputation_means"), study)
+    features = ml.risk_features(study)
+    kept = [study.record_id_column, study.target_column, study.score_column, *keep]
+    enriched = enrich(clean(raw, study, means=means), study)
+    inputs = join_path(folder, "inputs")
+    enriched.select(*[q(c) for c in kept], *[e.alias(n) for n, e in features.items()]).write.mode("overwrite").parquet(inputs)
+    table = raw.sparkSession.read.parquet(inputs)
+    columns = {n: q(n) for n in features}
+    model = ml.fit_logistic(table, columns, study.target_column)
+    ml.save_model(model, join_path(folder, "model"))
+    return ml.score_probability(model, table, columns, kept)
+
+
+def score_records(records: DataFrame, folder: str, keep: Sequence[str], study: Study = HEART_STUDY) -> DataFrame:
+    """The columns ``keep`` and the disease probability of new raw records, by the model saved in ``folder``.
+
+    Nothing is refitted: gaps take the imputation means saved with the model, so a
+    record's probability doesn't depend on what else arrives with it.
+    """
+    means = records.sparkSession.read.parquet(join_path(folder, "imputation_means"))
+    model = PipelineModel.load(join_path(folder, "model"))
+    return ml.score_probability(model, clean(records, study, means=means), ml.risk_features(study), keep)
+
+
+def validate_by_group(inputs: DataFrame, group: str, work: str, study: Study = HEART_STUDY) -> DataFrame:
+    """How well the risk model does in each group when fitted to all the others, next to the risk score.
+
+    ``inputs`` has the group, outcome, score and model inputs. One model is fitted for each
+    group, so their number must be small. Probability and its AUC are null where the
+    others have no rows or one outcome only; an AUC also where the group has one.
+    """
+    spark, y = inputs.sparkSession, study.target_column
+    columns = {n: q(n) for n in ml.risk_features(study)}
+    sizes = inputs.groupBy(q(group)).agg(F.count(F.lit(1)).alias("total_count"), F.count_if(q(y) == 1).alias("disease_count"))
+    groups = sizes.collect()
+    rows, cases = sum(r["total_count"] for r in groups), sum(r["disease_count"] for r in groups)
+    scored = None
+    for r in groups:
+        own = q(group).eqNullSafe(F.lit(r[group]))
+        kept, others = [group, y, study.score_column], rows - r["total_count"]
+        if 0 < cases - r["disease_count"] < others:
+            part = ml.score_probability(ml.fit_logistic(inputs.where(~own), columns, y), inputs.where(own), columns, kept)
+        else:
+            part = inputs.where(own).select(*map(q, kept), F.lit(None).cast("double").alias("probability"))
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        scored = inputs.select(*map(q, (group, y, study.score_column)), F.lit(None).cast("double").alias("probability"))
+    path = join_path(work, "scored")
+    scored.write.parquet(path)
+    scored = spark.read.parquet(path)
+    out = scored.groupBy(q(group)).agg(
+        F.count(F.lit(1)).alias("total_count"), F.count_if(q(y) == 1).alias("disease_count"), F.avg("probability").alias("mean_probability")
+    )
+    for name, score in (("model_auc", "probability"), ("score_auc", study.score_column)):
+        area = screening.auc_by_group(scored, group, score, y, join_path(work, name)).withColumnRenamed("auc", name)
+        out = join_null_safe(out, area, [group], "left")
+    return out

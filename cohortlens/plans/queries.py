@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import band, binarize, normalize_key, recode, round_half_up
 from cohortlens.operators import clean as cl
-from cohortlens.operators import model as ml
 from cohortlens.operators import profile as prof
 from cohortlens.operators import quality, records, screening, stats, summarize
 from cohortlens.operators.derive import enrich
@@ -416,17 +415,7 @@ def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def disease_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "disease_risk_model")
-    feats = ml.risk_features(S)
-    # The model inputs are written once; fitting and scoring both read that file
-    # instead of recomputing the cleaned, enriched cohort.
-    inputs = join_path(run, "inputs")
-    enriched_records(spark, root).select("id", S.target_column, *[e.alias(n) for n, e in feats.items()]).write.parquet(inputs)
-    table = spark.read.parquet(inputs)
-    columns = {n: F.col(n) for n in feats}
-    model = ml.fit_logistic(table, columns, S.target_column)
-    ml.save_model(model, join_path(run, "model"))
-    return ml.score_probability(model, table, columns, ["id"])
+    return jobs.fit_risk_model(raw_records(spark, root), new_run_dir(spark, "disease_risk_model")).select("id", "probability")
 
 
 # --- Files --------------------------------------------------------------------------------------
@@ -465,7 +454,8 @@ def full_export_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     table = enriched_records(spark, root)
     folder = join_path(new_run_dir(spark, "full_export_csv_round_trip"), S.export_names[12])
     write_csv(table, folder, single_file=False)
-    return read_csv(spark, folder, table.schema)
+    # Comments may hold line breaks.
+    return read_csv(spark, folder, table.schema, multi_line=True)
 
 
 def cohort_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -28,19 +28,21 @@ _READ_OPTIONS = {
     "nullValue": "\u0000",
     "header": "true",
     "timestampFormat": TIMESTAMP_FORMAT,
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False) -> DataFrame:
     """Read headed CSV from any Hadoop path.
 
+    Large files are split and read by many tasks. Quoted text with line breaks in
+    it needs ``multi_line``, with which one task reads each file.
+
     With ``schema`` the columns are typed as given (no inference pass over the
     data); without it types are inferred, as a quick look at an unknown file.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=multi_line)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

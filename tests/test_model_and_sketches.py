@@ -118,7 +118,7 @@ def test_csv_round_trip_and_overwrite(spark, enriched, scratch):
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
     full = os.path.join(scratch, "full")
     write_csv(enriched, full, single_file=False)
-    again = read_csv(spark, full, enriched.schema)
+    again = read_csv(spark, full, enriched.schema, multi_line=True)
     # Timestamps keep microseconds and text keeps its spaces; empty text reads back as null.
     assert again.count() == enriched.count()
     assert again.select("id", "exam_ts", "loaded_at").exceptAll(enriched.select("id", "exam_ts", "loaded_at")).count() == 0

@@ -5,19 +5,30 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from cohortlens.plans import queries
+from cohortlens.plans import queries, studies
 from cohortlens.streaming import jobs as streaming_jobs
 from cohortlens.plans.reference_sql import reference_sql
 from compare import diff, same_rows
 from table_folders import data_dir
 
-TABLES = ("cohort_records", "record_changes", "upload_files", "upload_lines", "sites")
+TABLES = ("cohort_records", "record_changes", "upload_files", "upload_lines", "sites", "exam_readings")
 SQL = reference_sql()
 
 
 # On the odd tables several rows of one id share their latest arrival time, and
 # any one of them may be kept; results built on that choice are compared at sf0.01 only.
-TIE_DEPENDENT = {"record_dedup_latest", "patient_exam_summary", "record_change_merge", "stream_change_merge"}
+TIE_DEPENDENT = {
+    "disease_free_survival",
+    "ecg_reread_list",
+    "patient_exam_summary",
+    "patient_outcome_transitions",
+    "record_change_merge",
+    "record_dedup_latest",
+    "record_history_job",
+    "risk_level_changes_job",
+    "stream_change_merge",
+}
+MODULES = (queries, studies, streaming_jobs)
 
 
 def _duck(folder):
@@ -39,7 +50,7 @@ CASES = [("sf0.01", n) for n in sorted(SQL)] + [("odd", n) for n in sorted(SQL)
 
 @pytest.mark.parametrize("folder, name", CASES)
 def test_query_matches_reference(spark, duck, folder, name):
-    query = getattr(queries, name, None) or getattr(streaming_jobs, name)
+    query = next(getattr(m, name) for m in MODULES if hasattr(m, name))
     df = query(spark, data_dir(folder))
     got = df.collect()
     rel = duck[folder].sql(SQL[name])
