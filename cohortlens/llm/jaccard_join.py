@@ -5,9 +5,10 @@ sets as alike as the threshold differ in few elements, so by the order of their
 hashes they have a shingle in common among the first ``window`` of each; a set
 lies in the regions of those shingles. The join then runs in two rounds:
 
-1. In each region every set is compared with the pivot, the set of smallest id.
-   That links nearly all members of a group of copies, at a cost that grows with
-   the group and not with its pairs.
+1. In each region every set is compared with the pivot, the set with the largest
+   share of common shingles: the one that edited copies were made from has more than
+   they do. That links nearly all members of a group of copies, at a cost that grows
+   with the group and not with its pairs.
 2. Regions whose sets are all linked by now are done. In the others, sets not
    yet linked with each other are compared by their parity maps, which bound the
    distance from below, and the pairs left by their texts.
@@ -39,7 +40,9 @@ BLOCK = 2_000
 #: Ids up to this number (64 MB) are sent to every task; more are joined by a shuffle.
 SENT_IDS = 4_000_000
 #: Shingles that a task counts together, to find those that several texts share.
-COUNTED_SHINGLES = 8_000_000
+COUNTED_SHINGLES = 2_000_000
+#: Pairs whose texts a task holds at a time.
+COMPARED_PAIRS = 100
 #: Bits of the set of common shingles, 8 MB, of which a quarter may be set.
 COMMON_BITS, BITMAP_BITS = 1 << 26, 32768
 
@@ -102,15 +105,24 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def first_shingles(shingles: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
-    """The shingles by whose regions a set meets all sets as alike: those that are not common come first."""
+def is_common(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Which of the shingles most texts share."""
     slot = shingles % np.uint64(COMMON_BITS)
-    is_common = (common[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-    return np.concatenate([shingles[~is_common], shingles[is_common]])[: window(len(shingles), percent)]
+    return (common[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def first_shingles(shingles: np.ndarray, shared: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles by whose regions a set meets all sets as alike: those that are not ``shared`` come first."""
+    return np.concatenate([shingles[~shared], shingles[shared]])[: window(len(shingles), percent)]
+
+
+def pivot_rank(number: int | None, shared: np.ndarray) -> int:
+    """Least for the set to be the pivot: by the share of common shingles in thousandths, then by id."""
+    return (1000 - 1000 * int(shared.sum()) // max(len(shared), 1) << 40) | ((number or 0) & (1 << 40) - 1)
 
 
 def _signatures(docs: DataFrame, percent: int) -> DataFrame:
-    """For each row (id, text): size and two checksums of its set, its first shingles and its parity map."""
+    """For each row (id, text): size and two checksums of its set, its first shingles, its rank as a pivot and its parity map."""
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
 
     def sign(batches):
@@ -118,18 +130,20 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
             ids, texts = batch["id"], batch["text"].to_pylist()
             for part in small_batches(texts):
                 sets = list(shingle_sets([t or "" for t in texts[part]]))
+                shared = [is_common(s, common.value) for s in sets]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "id": ids[part],
                         "size": pa.array([len(s) for s in sets], pa.int64()),
                         "sum": pa.array([int(s.sum().view(np.int64)) for s in sets], pa.int64()),
                         "xor": pa.array([int(np.bitwise_xor.reduce(mixed(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                        "first": pa.array([first_shingles(s, common.value, percent).view(np.int64) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                        "first": pa.array([first_shingles(s, c, percent).view(np.int64) if len(s) else [] for s, c in zip(sets, shared)], pa.list_(pa.int64())),
+                        "rank": pa.array([pivot_rank(i, c) for i, c in zip(ids[part].to_pylist(), shared)], pa.int64()),
                         "parity": pa.array([parity_map(s).tobytes() for s in sets], pa.binary()),
                     }
                 )
 
-    return docs.mapInArrow(sign, "id long, size long, sum long, xor long, first array<long>, parity binary")
+    return docs.mapInArrow(sign, "id long, size long, sum long, xor long, first array<long>, rank long, parity binary")
 
 
 def _alike(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -140,11 +154,16 @@ def _alike(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches):
         for batch in batches:
-            columns = {c: batch[c].to_pylist() for c in ("text_a", "text_b")}
             alike = np.zeros(batch.num_rows, bool)
-            for part in small_batches(columns["text_a"], 1_000_000):
-                both = zip(shingle_sets(columns["text_a"][part]), shingle_sets(columns["text_b"][part]))
-                for i, (a, b) in enumerate(both, part.start):
+            for start in range(0, batch.num_rows, COMPARED_PAIRS):
+                part = batch.slice(start, COMPARED_PAIRS)
+                # A text that comes in many pairs, as a pivot does, is cut into shingles once.
+                texts = list(dict.fromkeys(part["text_a"].to_pylist() + part["text_b"].to_pylist()))
+                sets = {}
+                for few in small_batches(texts, 1_000_000):
+                    sets.update(zip(texts[few], shingle_sets(texts[few])))
+                for i, (a, b) in enumerate(zip(part["text_a"].to_pylist(), part["text_b"].to_pylist()), start):
+                    a, b = sets[a], sets[b]
                     common = len(np.intersect1d(a, b, assume_unique=True))
                     alike[i] = common > 0 and 100 * common >= percent * (len(a) + len(b) - common)
             yield batch.select(["a", "b"]).filter(pa.array(alike))
@@ -229,9 +248,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, text_col: str = "t
     classes = staged(signed.where("size > 0").groupBy("size", "sum", "xor").agg(F.min("id").alias("least")), "jaccard-classes")
     one_each = signed.join(classes.select(F.col("least").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
 
-    placed = staged(one_each.select("id", F.explode("first").alias("shingle")), "jaccard-regions")
-    regions = placed.groupBy("shingle").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    placed = staged(placed.join(staged(regions, "jaccard-pivots"), "shingle"), "jaccard-shared-regions")
+    placed = staged(one_each.select("id", "rank", F.explode("first").alias("shingle")), "jaccard-regions")
+    regions = placed.groupBy("shingle").agg(F.min_by("id", "rank").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    placed = staged(placed.drop("rank").join(staged(regions, "jaccard-pivots"), "shingle"), "jaccard-shared-regions")
 
     equal = signed.join(classes, ["size", "sum", "xor"]).select(F.col("id").alias("a"), F.col("least").alias("b")).where("a <> b")
     links = staged(equal, "jaccard-equal")
