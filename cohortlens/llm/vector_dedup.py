@@ -8,23 +8,26 @@ buckets stay small, and there are as many of them as find the share ``recall``
 of the pairs at the threshold. A bucket that is large all the same is cut into
 blocks, and every two of its blocks are compared apart.
 
-Equal vectors are compared once. Vectors that are null, zero, of another length
-than most, or hold a null or non-finite component are linked with nothing.
+Vectors of each length have codes and tables of their own. Equal vectors are
+compared once. Vectors that are null, zero, or hold a null or non-finite component
+are linked with nothing. Rows that repeat an id are vectors of their own; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.staging import staged
 
-#: Vectors from which the rotations are learned, taken by the hash of their ids.
+#: Vectors of each length from which its rotations are learned, taken by the hash of their ids.
 LEARN_ROWS = 10_000
 #: Vectors in a block, the part of a bucket that one comparison holds.
 BLOCK = 2_000
@@ -63,6 +66,31 @@ def table_plan(rows: int, threshold: float, recall: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
+@dataclass(frozen=True)
+class Coder:
+    """Turns vectors of one length into their keys, one for each hash table.
+
+    The planes that part the vectors go through the origin, not through their
+    centre: whether two are parted then depends on their angle, also where most
+    vectors are alike.
+    """
+
+    bits: int
+    tables: int
+    turns: np.ndarray
+
+    @classmethod
+    def learned(cls, sample: np.ndarray, rows: int, threshold: float, recall: float) -> Coder:
+        """Rotations for a table of ``rows`` vectors, learned from unit vectors of it."""
+        bits, tables = table_plan(rows, threshold, recall)
+        turns = [learn_rotation(sample, seed) for seed in range(-(-bits * tables // sample.shape[1]))]
+        return cls(bits, tables, np.hstack(turns)[:, : bits * tables])
+
+    def keys(self, vectors) -> np.ndarray:
+        signs = unit_rows(vectors) @ self.turns >= 0
+        return signs.reshape(len(signs), self.tables, self.bits) @ (1 << np.arange(self.bits, dtype=np.int64))
+
+
 def _link_block(threshold: float):
     def link(block: pd.DataFrame) -> pd.DataFrame:
         """How many vectors each one links with, and the smallest id it is connected with inside the block."""
@@ -92,40 +120,36 @@ def _link_block(threshold: float):
 def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """For each row: ``n_links``, ``component_id`` (the smallest id reachable by links) and ``kept``, true for that one."""
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))
-    widths = rows.where(usable("vector")).groupBy(F.size("vector").alias("width")).count()
-    common = widths.orderBy(F.desc("count"), "width").first()
-    if common is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    fits = usable("vector") & (F.size("vector") == common["width"])
-    distinct = staged(rows.where(fits).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
-
-    bits, tables = table_plan(distinct.count(), threshold, recall)
-    sample = distinct.orderBy(F.xxhash64("first"), "first").limit(LEARN_ROWS).select("vector").toPandas()
-    sample = unit_rows(sample["vector"])
-    centre = sample.mean(axis=0)
-    turns = np.hstack([learn_rotation(sample - centre, seed) for seed in range(-(-bits * tables // common["width"]))])
-    weights = 1 << np.arange(bits, dtype=np.int64)
+    distinct = rows.where(usable("vector")).groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    distinct = staged(distinct.withColumn("width", F.size("vector")), "distinct-vectors")
+    by_hash = Window.partitionBy("width").orderBy(F.xxhash64("first"), "first")
+    sample = distinct.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= LEARN_ROWS).select("width", "vector").toPandas()
+    sizes = {r["width"]: r["count"] for r in distinct.groupBy("width").count().collect()}
+    coders = {
+        width: Coder.learned(unit_rows(part["vector"]), sizes[width], threshold, recall) for width, part in sample.groupby("width")
+    }
 
     def code(batches):
         for batch in batches:
-            if len(batch):
-                signs = (unit_rows(batch["vector"]) - centre) @ turns[:, : bits * tables] >= 0
-                yield batch.assign(keys=list(signs.reshape(len(batch), tables, bits) @ weights))
+            for width, part in batch.groupby("width"):
+                yield part.assign(keys=list(coders[width].keys(part["vector"])))
 
     kind = distinct.schema["vector"].dataType.simpleString()
-    coded = distinct.select(F.col("first").alias("id"), "copies", "vector").mapInPandas(code, f"id long, copies long, vector {kind}, keys array<long>")
+    coded = distinct.select(F.col("first").alias("id"), "copies", "width", "vector").mapInPandas(
+        code, f"id long, copies long, width int, vector {kind}, keys array<long>"
+    )
     placed = staged(coded, "vector-codes").select("*", F.posexplode("keys").alias("table", "key"))
-    large = staged(placed.groupBy("table", "key").count().where(F.col("count") > BLOCK), "large-buckets")
+    large = staged(placed.groupBy("width", "table", "key").count().where(F.col("count") > BLOCK), "large-buckets")
     placed = (
-        placed.join(large, ["table", "key"], "left")
+        placed.join(large, ["width", "table", "key"], "left")
         .withColumn("parts", F.ceil(F.coalesce("count", F.lit(1)) / BLOCK).cast("int"))
         .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"one": F.least("part", "other"), "two": F.greatest("part", "other")})
     )
     found = staged(
-        placed.select("id", "copies", "vector", "keys", "table", "key", "part", "one", "two")
-        .groupBy("table", "key", "one", "two")
+        placed.select("id", "copies", "width", "vector", "keys", "table", "key", "part", "one", "two")
+        .groupBy("width", "table", "key", "one", "two")
         .applyInPandas(_link_block(threshold), "id long, n_links long, root long"),
         "vector-links",
     )
@@ -141,8 +165,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.
         ),
         "linked-vectors",
     )
-    fitting = rows.where(fits).join(known, "vector").select("id", "n_links", "component_id")
-    others = rows.where(~fits).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    fitting = rows.where(usable("vector")).join(known, "vector").select("id", "n_links", "component_id")
+    others = rows.where(~usable("vector")).select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
     return fitting.unionByName(others).select(
         F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     )
