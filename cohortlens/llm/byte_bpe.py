@@ -54,8 +54,9 @@ def _encoding(ranks: bytes, pattern: str):
 def chunk_text(text: str, chunk: int, overlap: int) -> Iterator[tuple[int, int, int, str]]:
     """(start, overlap with the chunk before, overlap with the next, characters) of each chunk.
 
-    An overlap reaches past the end of a word, where every run of the pattern
-    has a boundary, so that neighbours always find one in common.
+    A chunk ends past the end of a word, where every run of the pattern has a
+    boundary, so that neighbours always find one in common. The next one starts a
+    fixed overlap before that, however long the word was.
     """
     import regex
 
@@ -64,9 +65,8 @@ def chunk_text(text: str, chunk: int, overlap: int) -> Iterator[tuple[int, int,
         word_end = regex.search(r"\S[ \n]", text, pos=start + chunk + overlap)
         if word_end is None:
             break
-        after = word_end.end() - (start + chunk)
-        yield start, before, after, text[start : word_end.end()]
-        start, before = start + chunk, after
+        yield start, before, overlap, text[start : word_end.end()]
+        start, before = word_end.end() - overlap, overlap
     yield start, before, 0, text[start:]
 
 
