@@ -144,6 +144,7 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataF
     files = rows.groupBy("part").agg(F.sum("n_tokens").alias("in_file"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("part", F.coalesce(F.sum("in_file").over(earlier), F.lit(0)).alias("in_files_before"))
-    return rows.join(files, "part").select(
+    # One row a file, sent to every task, so that the ids are not shuffled.
+    return rows.join(F.broadcast(files), "part").select(
         F.col("id").alias(id_col), (F.col("in_files_before") + F.col("before")).alias("start"), "n_tokens", "ids"
     )
