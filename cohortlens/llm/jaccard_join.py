@@ -40,7 +40,9 @@ BLOCK = 2_000
 #: Ids up to this number (64 MB) are sent to every task; more are joined by a shuffle.
 SENT_IDS = 4_000_000
 #: Shingles that a task counts together, to find those that several texts share.
-COUNTED_SHINGLES = 2_000_000
+COUNTED_SHINGLES = 1_000_000
+#: Characters of text that a task cuts into shingles at a time.
+SHINGLED_CHARS = 1_000_000
 #: Pairs whose texts a task holds at a time.
 COMPARED_PAIRS = 100
 #: Bits of the set of common shingles, 8 MB, of which a quarter may be set.
@@ -66,7 +68,7 @@ def parity_map(shingles: np.ndarray) -> np.ndarray:
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """A bit for each hash modulo ``COMMON_BITS``, set for the shingles that most texts share.
 
-    All shingles are counted, a few million at a time, and those that several
+    All shingles are counted, a million at a time, and those that several
     texts have are summed. The least count for a bit is the power of two at
     which they fit.
     """
@@ -83,7 +85,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
         for batch in batches:
             texts = batch["text"].to_pylist()
-            for part in small_batches(texts):
+            for part in small_batches(texts, SHINGLED_CHARS):
                 held += shingle_sets([t or "" for t in texts[part]])
                 if sum(map(len, held)) >= COUNTED_SHINGLES:
                     yield shared()
@@ -128,7 +130,7 @@ def _signatures(docs: DataFrame, percent: int) -> DataFrame:
     def sign(batches):
         for batch in batches:
             ids, texts = batch["id"], batch["text"].to_pylist()
-            for part in small_batches(texts):
+            for part in small_batches(texts, SHINGLED_CHARS):
                 sets = list(shingle_sets([t or "" for t in texts[part]]))
                 shared = [is_common(s, common.value) for s in sets]
                 yield pa.RecordBatch.from_pydict(
@@ -160,7 +162,7 @@ def _alike(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 # A text that comes in many pairs, as a pivot does, is cut into shingles once.
                 texts = list(dict.fromkeys(part["text_a"].to_pylist() + part["text_b"].to_pylist()))
                 sets = {}
-                for few in small_batches(texts, 1_000_000):
+                for few in small_batches(texts, SHINGLED_CHARS):
                     sets.update(zip(texts[few], shingle_sets(texts[few])))
                 for i, (a, b) in enumerate(zip(part["text_a"].to_pylist(), part["text_b"].to_pylist()), start):
                     a, b = sets[a], sets[b]
