@@ -15,6 +15,7 @@ side by side in order of their text. An empty table gives empty files.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +37,8 @@ LAYOUT = {
 #: Distinct words whose ids a task remembers, and documents it encodes at a time.
 CACHED_WORDS = 600_000
 BATCH = 200
+#: A letter and the mark that ends its word. An apostrophe may belong to both sides.
+MARK = re.compile(rb"([a-z])([.,;:!?$#*=])")
 
 
 def default_tokenizer_path() -> str:
@@ -43,10 +46,11 @@ def default_tokenizer_path() -> str:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, asking it once for each distinct word.
+    """Encodes texts with a tokenizer that ignores white space and case, asking it once for each distinct word.
 
     Such a tokenizer never joins characters across a space, so a text's ids are
-    those of its words in a row.
+    those of its words in a row. It parts a letter from the mark after it as
+    well, so a word and its full stop are looked up apart.
     """
 
     def __init__(self, definition: str):
@@ -55,18 +59,19 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def _ids_of_words(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.cumsum([0] + [len(w) + 1 for w in words])
+    def _ids_of_words(self, words: list[bytes]) -> list[bytes]:
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        starts = np.cumsum([0] + [len(t) + 1 for t in texts])
         cuts = np.searchsorted(np.array([a for a, _ in found.offsets]), starts).tolist()
         ids = np.array(found.ids, "<u4")
         return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [t.split(" ") for t in texts]
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text, given in UTF-8, as little-endian unsigned 32-bit integers."""
+        words = [MARK.sub(rb"\1 \2", t.lower()).split() for t in texts]
         new = list(set().union(*words).difference(self.known))
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
@@ -98,7 +103,7 @@ def write_tokens(
         for batch in batches:
             for lo in range(0, batch.num_rows, BATCH):
                 rows = batch.slice(lo, BATCH)
-                ids = [x + end for x in encoder.encode(rows["text"].to_pylist())]
+                ids = [x + end for x in encoder.encode(rows["text"].cast(pa.binary()).to_pylist())]
                 sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.cumsum(sizes)
                 flat = np.frombuffer(b"".join(ids), "<i4")
