@@ -5,7 +5,9 @@ starts somewhere else. Texts are bytes in UTF-8; strings never run across texts.
 
 The smallest hash of a few bytes inside a string is its anchor. Equal strings
 have equal anchors, so the strings of an anchor form a shard that can be judged
-by itself, and anchors that occur once need no suffix array at all. In a shard
+by itself, and anchors that occur once need no suffix array at all. Strings that
+follow upon each other with one anchor are cut out as one piece. Near copies
+share most pieces, and of equal pieces one goes into the suffix array. In a shard
 the suffixes are sorted by prefix doubling: each round refines the groups that
 are not told apart yet, until a group has ``length`` bytes in common. An anchor
 with very many strings is split; each part then lists a checksum of every distinct
@@ -30,20 +32,29 @@ from cohortlens.llm.staging import sent_if_small, staged
 
 #: Bytes that an anchor is hashed from.
 ANCHOR = 32
-#: Strings of one anchor that are sorted together, and bytes in a suffix array: positions must fit 21 bits.
+#: Starts after which a run is cut where its anchor moves.
+LONGEST_RUN = 8_192
+#: Pieces of one anchor that are sorted together, and bytes in a suffix array: positions must fit 21 bits.
 PART = 1_000
 SUFFIXES = 1 << 21
-SHARD_BYTES = 600_000
+#: Bytes of pieces in a shard, and of those sorted at a time unless one anchor has more.
+SHARD_BYTES = 1_000_000
+SORTED_BYTES = 600_000
+#: Texts whose keys, and bytes of spans which, are sent to every task.
 SENT_TEXTS = 300_000
+SENT_BYTES = 24_000_000
 
 
 def anchor_runs(data: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Runs of string starts with one anchor: number of the text, first and last start in it, and the anchor's hash."""
+    """Runs of string starts with one anchor: number of the text, first and last start in it, places of the anchor and its hash.
+
+    Where equal anchors follow upon each other, as in a row of equal signs, the run goes on.
+    """
     text = np.frombuffer(b"".join(data), np.uint8)
     ends = np.cumsum([len(d) for d in data])
     window = length - ANCHOR + 1
     if len(text) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     sums, inverse = polynomial_sums(text)
     prints = mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[: len(text) - ANCHOR + 1])
     # The smallest hash in each window, the first of equals: hash in the high half, place in the low one.
@@ -54,13 +65,18 @@ def anchor_runs(data: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     starts = len(text) - length + 1
     anchor = (np.minimum(back[:starts], ahead[window - 1 : window - 1 + starts]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     owner = np.searchsorted(ends, np.arange(starts), side="right")
+    begin = (ends - np.array([len(d) for d in data]))[owner]
     inside = np.arange(starts) + length <= ends[owner]
-    place = np.where(inside, anchor, -1)
-    first = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])))
+    differs = lambda x: np.append(True, x[1:] != x[:-1])
+    apart = differs(owner) | differs(inside)
+    moves = np.flatnonzero(apart | differs(anchor))
+    hashes = prints[anchor[moves]]
+    cut = np.flatnonzero(apart[moves] | differs(hashes) | differs((moves - begin[moves]) // LONGEST_RUN))
+    first, places = moves[cut], np.diff(np.append(cut, len(moves)))
     last = np.append(first[1:], starts) - 1
-    first, last = first[inside[first]], last[inside[first]]
-    begin = ends[owner[first]] - np.array([len(d) for d in data])[owner[first]]
-    return owner[first], first - begin, last - begin, prints[anchor[first]].view(np.int64)
+    whole = inside[first]
+    first, last, places, hashes = first[whole], last[whole], places[whole], hashes[cut[whole]]
+    return owner[first], first - begin[first], last - begin[first], places, hashes.view(np.int64)
 
 
 def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -111,16 +127,20 @@ def equal_strings(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 def _search_shard(length: int):
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         """Runs of repeated strings (start of the first, end of the last), and one string of each kind in split anchors by checksum."""
-        shard = shard.sort_values(["anchor", "part"], ignore_index=True)
-        sizes = shard["piece"].map(len).to_numpy()
+        copied = shard[shard.duplicated("piece", keep=False)]
+        out = [pd.DataFrame({"key": copied["key"], "start": copied["first"], "end": copied["first"] + copied["piece"].map(len), "print": None})]
+        shard = shard.drop_duplicates("piece")
+        # A piece without others of its anchor has nothing to repeat, unless the anchor recurs in it or has other parts.
+        alone = ~shard.duplicated("anchor", keep=False) & (shard["places"] == 1) & (shard["parts"] == 1)
+        shard = shard[~alone].sort_values(["anchor", "part"], ignore_index=True)
+        sizes = shard["piece"].map(len).to_numpy(np.int64)
         group = (shard["anchor"].ne(shard["anchor"].shift()) | shard["part"].ne(shard["part"].shift())).cumsum().to_numpy()
-        out = []
         lo = 0
         while lo < len(shard):
-            # As many whole anchors as a suffix array holds.
-            hi = lo + int(np.searchsorted(np.cumsum(sizes[lo:]), SUFFIXES - 1, side="right"))
+            # Whole anchors only, one at least.
+            hi = lo + int(np.searchsorted(np.cumsum(sizes[lo:]), SORTED_BYTES, side="right"))
             if hi < len(shard):
-                hi = int(np.searchsorted(group, group[hi]))
+                hi = max(int(np.searchsorted(group, group[hi])), int(np.searchsorted(group, group[lo], side="right")))
             out.append(_search_pieces(shard.iloc[lo:hi], sizes[lo:hi], length))
             lo = hi
         return pd.concat(out)
@@ -153,35 +173,37 @@ def _search_pieces(pieces: pd.DataFrame, sizes: np.ndarray, length: int) -> pd.D
 
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``key`` and its ``spans``, unordered and overlapping, for the rows (key, text) of distinct texts or copies of them."""
+    """``key`` and its ``spans``, in order and apart, for the rows (key, text) of distinct texts or copies of them."""
 
     def runs(batches):
         for batch in batches:
             data = [t.encode("utf-8", "replace") for t in batch["text"].to_pylist()]
             for part in small_batches(data):
-                owner, first, last, anchor = anchor_runs(data[part], length)
+                owner, *run = anchor_runs(data[part], length)
                 keys = batch["key"].take(pa.array(owner + part.start))
-                yield pa.RecordBatch.from_arrays([keys, pa.array(first), pa.array(last), pa.array(anchor)], names=["key", "first", "last", "anchor"])
+                yield pa.RecordBatch.from_arrays([keys, *map(pa.array, run)], names=["key", "first", "last", "places", "anchor"])
 
-    found = staged(texts.mapInArrow(runs, "key binary, first long, last long, anchor long").distinct(), "anchor-runs")
-    shared = staged(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "shared-anchors")
-    found = found.join(shared, "anchor").withColumn("parts", F.ceil(F.col("n") / PART))
+    found = staged(texts.mapInArrow(runs, "key binary, first long, last long, places long, anchor long").distinct(), "anchor-runs")
+    size = F.sum(F.col("last") - F.col("first") + length)
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n"), size.alias("size"), F.sum("places").alias("all_places")).where("all_places > 1")
+    parts = F.ceil(F.greatest(F.col("n") / PART, F.col("size") * 2 / SUFFIXES))
+    found = found.join(staged(shared.select("anchor", parts.alias("parts")), "shared-anchors"), "anchor")
     found = found.withColumn("part", F.pmod(F.xxhash64("key", "first"), F.col("parts")))
-    found = staged(found.select("key", "first", "last", "anchor", "parts", "part"), "shared-runs")
+    found = staged(found.select("key", "first", "last", "places", "anchor", "parts", "part"), "shared-runs")
     keys = staged(found.select("key").distinct(), "shared-keys")
     held = staged(texts.join(sent_if_small(keys, SENT_TEXTS), "key", "left_semi").dropDuplicates(["key"]), "shared-texts")
-    lists = found.groupBy("key").agg(F.collect_list(F.struct("first", "last", "anchor", "parts", "part")).alias("runs"))
+    lists = found.groupBy("key").agg(F.collect_list(F.struct("first", "last", "places", "anchor", "parts", "part")).alias("runs"))
 
     def cut(batches):
         for table in batches:
             for key, text, own in zip(table["key"], table["text"], table["runs"]):
                 data = text.encode("utf-8", "replace")
-                rows = [(key, r["first"], r["anchor"], r["parts"], r["part"], data[r["first"] : r["last"] + length]) for r in own]
-                yield pd.DataFrame(rows, columns=["key", "first", "anchor", "parts", "part", "piece"])
+                rows = [(key, r["first"], r["places"], r["anchor"], r["parts"], r["part"], data[r["first"] : r["last"] + length]) for r in own]
+                yield pd.DataFrame(rows, columns=["key", "first", "places", "anchor", "parts", "part", "piece"])
 
-    total = found.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
+    total = found.agg(size).first()[0] or 0
     shards = max(1, total // SHARD_BYTES)
-    pieces = held.join(lists, "key").mapInPandas(cut, "key binary, first long, anchor long, parts long, part long, piece binary")
+    pieces = held.join(lists, "key").mapInPandas(cut, "key binary, first long, places long, anchor long, parts long, part long, piece binary")
     searched = pieces.groupBy(F.pmod(F.xxhash64("anchor", "part"), F.lit(shards)).alias("shard")).applyInPandas(
         _search_shard(length), "key binary, start long, end long, print binary"
     )
@@ -189,7 +211,22 @@ def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     listed = searched.where("print is not null")
     again = staged(listed.groupBy("print").count().where("count > 1").select("print"), "split-anchor-repeats")
     spans = searched.where("print is null").unionByName(listed.join(again, "print").select(*searched.columns))
-    return spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    lists = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return lists.mapInPandas(_merge_spans, lists.schema)
+
+
+def _merge_spans(batches):
+    for table in batches:
+        out = []
+        for spans in table["spans"]:
+            merged: list[list[int]] = []
+            for start, end in sorted((s["start"], s["end"]) for s in spans):
+                if merged and start <= merged[-1][1]:
+                    merged[-1][1] = max(end, merged[-1][1])
+                else:
+                    merged.append([start, end])
+            out.append([{"start": a, "end": b} for a, b in merged])
+        yield table.assign(spans=out)
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -205,18 +242,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", i
             out = []
             for text, spans, whole in zip(table["text"], table["spans"], table["whole"]):
                 data = text.encode("utf-8", "replace")
-                merged: list[list[int]] = [[0, len(data)]] if whole else []
-                for start, end in [] if whole or spans is None else sorted((s["start"], s["end"]) for s in spans):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(end, merged[-1][1])
-                    else:
-                        merged.append([start, end])
+                merged = [(0, len(data))] if whole else [(s["start"], s["end"]) for s in ([] if spans is None else spans)]
                 edges = [0, *(x for span in merged for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((len(data), [{"start": a, "end": b} for a, b in merged], kept))
             yield pd.concat([table[["id"]], pd.DataFrame(out, columns=["n_bytes", "spans", "kept"], index=table.index)], axis=1)
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    marked = rows.join(sent_if_small(marks, SENT_TEXTS), "key", "left").select("id", "text", "spans", F.coalesce("whole", F.lit(False)).alias("whole"))
+    # An array of structs takes 32 bytes for each span.
+    size = marks.agg(F.sum(F.lit(64) + 32 * F.coalesce(F.size("spans"), F.lit(0)))).first()[0] or 0
+    marked = rows.join(F.broadcast(marks) if size <= SENT_BYTES else marks, "key", "left").select("id", "text", "spans", F.coalesce("whole", F.lit(False)).alias("whole"))
     removed = marked.mapInPandas(remove, f"id {id_type}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
     return removed.withColumnRenamed("id", id_col)
