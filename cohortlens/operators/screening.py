@@ -136,11 +136,12 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
 
     Value x goes to bin min(bins, floor((x - lo) / w) + 1) with w = (hi - lo) / bins,
     so the maximum lands in the last bin. A constant column has one bin; a
-    column without values has none. Bounds come from one aggregate (a row per
-    column, broadcast); counting is a second grouped aggregate.
+    column without values has none. The bounds, a row per column, are computed
+    first and once; counting is a second pass over the values.
     """
     long = long_form(df, cols, value="value", value_type="double").where(F.col("value").isNotNull())
     bounds = long.groupBy("variable").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    bounds = df.sparkSession.createDataFrame(bounds.collect(), bounds.schema)
     w = (F.col("hi") - F.col("lo")) / bins
     binned = long.join(F.broadcast(bounds), "variable").select(
         "variable",

@@ -345,11 +345,9 @@ def upload_report(lines: DataFrame, fields: Sequence[tuple[str, str]], output: s
     ``output/quarantine`` with a reason, and change nothing else.
     """
     spark = lines.sparkSession
-    loaded = join_path(new_run_dir(spark, "upload_report"), "accepted")
-    accepted, quarantined = parse_csv_lines(lines, fields)
-    accepted.write.parquet(loaded)
+    accepted, quarantined = parse_csv_lines(lines, fields, work=join_path(new_run_dir(spark, "upload_report"), "parsed"))
     quarantined.write.mode("overwrite").parquet(join_path(output, "quarantine"))
-    return report_on(spark.read.parquet(loaded), output, study)[1]
+    return report_on(accepted, output, study)[1]
 
 
 # --- The risk model -------------------------------------------------------------------------

@@ -421,13 +421,13 @@ def disease_risk_model(spark: SparkSession, root: str) -> DataFrame:
 # --- Files --------------------------------------------------------------------------------------
 
 
-def parsed_uploads(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return parse_csv_lines(read_table(spark, root, "upload_lines"), COHORT_CSV_FIELDS)
+def parsed_uploads(spark: SparkSession, root: str, work: str | None = None) -> tuple[DataFrame, DataFrame]:
+    return parse_csv_lines(read_table(spark, root, "upload_lines"), COHORT_CSV_FIELDS, work=work)
 
 
 def cohort_csv_load(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "cohort_csv_load")
-    accepted, quarantined = parsed_uploads(spark, root)
+    accepted, quarantined = parsed_uploads(spark, root, join_path(run, "parsed"))
     accepted.write.mode("overwrite").parquet(join_path(run, "accepted"))
     quarantined.write.mode("overwrite").parquet(join_path(run, "quarantine"))
     return spark.read.parquet(join_path(run, "accepted"))
@@ -435,9 +435,8 @@ def cohort_csv_load(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_manifest_check(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "upload_manifest_check")
-    lines = read_table(spark, root, "upload_lines")
-    accepted, quarantined = parse_csv_lines(lines, COHORT_CSV_FIELDS)
-    out = manifest_check(read_table(spark, root, "upload_files"), lines, accepted, quarantined)
+    parsed = parsed_uploads(spark, root, join_path(run, "parsed"))
+    out = manifest_check(read_table(spark, root, "upload_files"), read_table(spark, root, "upload_lines"), *parsed)
     out.write.mode("overwrite").parquet(join_path(run, "file_validation"))
     return spark.read.parquet(join_path(run, "file_validation"))
 

@@ -89,6 +89,7 @@ def parse_csv_lines(
     line_no_col: str = "line_no",
     text_col: str = "line",
     null_tokens: Sequence[str] = ("NA",),
+    work: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse CSV files held as one row per physical line.
 
@@ -103,7 +104,9 @@ def parse_csv_lines(
 
     Returns ``(accepted, quarantined)``: accepted rows are ``file_col,
     line_no_col`` and the typed fields; quarantined rows are ``file_col,
-    line_no_col, text_col, reason``.
+    line_no_col, text_col, reason``. With a folder ``work`` the lines are parsed
+    and written there at once, and both tables read them from it; without one,
+    each table parses the lines for itself when it is used.
     """
     names = [n for n, _ in fields]
     n_fields = len(fields)
@@ -186,6 +189,9 @@ def parse_csv_lines(
             )
         )
     )
+    if work:
+        parsed.write.parquet(work)
+        parsed = lines.sparkSession.read.parquet(work)
     accepted = parsed.where(F.col("reason").isNull()).select(file_col, line_no_col, *names)
     quarantined = parsed.where(F.col("reason").isNotNull()).select(file_col, line_no_col, text_col, "reason")
     return accepted, quarantined

@@ -21,7 +21,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -89,9 +89,9 @@ class CommitLog:
     def is_committed(self, batch_id: int) -> bool:
         return self.committed().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def latest_folder(self) -> str | None:
-        rows = self.committed().orderBy(F.col("batch_id").desc()).limit(1).collect()
-        return rows[0]["folder"] if rows else None
+    def latest(self) -> Row | None:
+        """The last committed batch: ``batch_id`` and ``folder``."""
+        return self.committed().orderBy(F.col("batch_id").desc()).first()
 
     def folders(self) -> list[str]:
         return [r["folder"] for r in self.committed().orderBy("batch_id").collect()]
@@ -236,29 +236,59 @@ IMAGE_COLUMNS = (
 )
 
 
-def change_merge_stream(changes: DataFrame, initial_state: str, state_root: str, checkpoint: str):
-    """Upsert each batch of changes into the record state, one committed version per batch.
+#: Batches of changes that are kept beside the record state before they are merged into it.
+MERGED_AFTER = 50
 
-    Batch ``b`` reads the latest committed state (the initial state before any
-    commit), applies its changes and commits a new version. The merge keeps
-    the newest change per record by change id and ignores older ones, so the
-    final table does not depend on batch boundaries.
-    """
-    spark = changes.sparkSession
-    log = CommitLog(spark, state_root)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def write(folder: str) -> None:
-            base = log.latest_folder() or initial_state
-            state = spark.read.parquet(base)
-            merged = records.apply_changes(state, batch, "id", IMAGE_COLUMNS)
-            merged.repartition("id").sortWithinPartitions("id").write.parquet(folder)
+class RecordStore:
+    """The record state as a written table and the newest changes since, which are merged when it is read.
 
-        log.run_once(batch_id, write)
+    A batch writes only its own changes, so its cost follows the batch and not the
+    state. After ``merged_after`` batches the state is written anew with their
+    changes in it. As the newest change of a record counts whatever the order,
+    a failure between those two steps loses and repeats nothing.
+    """
 
+    def __init__(self, spark: SparkSession, initial_state: str, root: str, merged_after: int = MERGED_AFTER):
+        self.spark, self.initial_state, self.merged_after = spark, initial_state, merged_after
+        self.changes = CommitLog(spark, join_path(root, "changes"))
+        self.states = CommitLog(spark, join_path(root, "states"))
+
+    def _parts(self) -> tuple[str, list[str], int | None]:
+        """The last written state, the folders of changes since, and the last batch among those."""
+        state = self.states.latest()
+        since = self.changes.committed()
+        if state:
+            since = since.where(F.col("batch_id") > state["batch_id"])
+        rows = since.orderBy("batch_id").collect()
+        return state["folder"] if state else self.initial_state, [r["folder"] for r in rows], rows[-1]["batch_id"] if rows else None
+
+    def _merged(self, state: str, changes: list[str]) -> DataFrame:
+        table = self.spark.read.parquet(state)
+        return records.apply_changes(table, self.spark.read.parquet(*changes), "id", IMAGE_COLUMNS) if changes else table
+
+    def read(self) -> DataFrame:
+        """The state after every committed batch, deleted records marked."""
+        return self._merged(*self._parts()[:2])
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit the newest change of each record in ``batch``, once, and merge the changes when there are many batches."""
+        newest = records.latest_changes(batch, "record_id", "change_id", "op")
+        self.changes.run_once(batch_id, newest.write.parquet)
+        state, changes, last = self._parts()
+        if len(changes) >= self.merged_after:
+            self.states.run_once(last, self._merged(state, changes).write.parquet)
+
+
+def change_merge_stream(changes: DataFrame, store: RecordStore, checkpoint: str):
+    """Apply arriving changes to the records of ``store``, each batch once.
+
+    The newest change per record by change id counts and older ones are
+    ignored, so the final table does not depend on batch boundaries.
+    """
     return (
         changes.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(store.add)
         .trigger(availableNow=True)
         .start()
     )
@@ -269,11 +299,9 @@ def stream_change_merge(spark: SparkSession, root: str) -> DataFrame:
     initial = join_path(run, "initial_state")
     latest = records.latest_per_key(read_table(spark, root, "cohort_records"), "id", S.arrival_time_column)
     records.record_state(latest, IMAGE_COLUMNS, "id", S.arrival_time_column).write.parquet(initial)
-    state_root = join_path(run, "state")
-    stream = table_stream(spark, root, "record_changes")
-    _run_available(change_merge_stream(stream, initial, state_root, join_path(run, "_checkpoint")))
-    final = CommitLog(spark, state_root).latest_folder() or initial
-    return records.current_records(spark.read.parquet(final))
+    store = RecordStore(spark, initial, join_path(run, "state"))
+    _run_available(change_merge_stream(table_stream(spark, root, "record_changes"), store, join_path(run, "_checkpoint")))
+    return records.current_records(store.read())
 
 
 # --- The cohort report kept current ----------------------------------------------------------

@@ -79,7 +79,8 @@ def test_site_daily_intake_counts_late_rows(spark, arrivals, scratch):
     assert out.groupBy("site", "exam_date").count().where("count > 1").count() == 0
 
 
-def test_change_merge_stream_equals_batch(spark, scratch):
+@pytest.mark.parametrize("merged_after", [2, 50])
+def test_change_merge_stream_equals_batch(spark, scratch, merged_after):
     root = data_dir("sf0.01")
     changes = spark.read.parquet(f"{root}/record_changes.parquet")
     folder = os.path.join(scratch, "changes")
@@ -88,16 +89,19 @@ def test_change_merge_stream_equals_batch(spark, scratch):
     initial = os.path.join(scratch, "initial")
     latest = queries.latest_records(spark, root)
     records.record_state(latest, queries.IMAGE_COLUMNS, "id", "loaded_at").write.parquet(initial)
-    state_root, ck = os.path.join(scratch, "state"), os.path.join(scratch, "ck")
+    ck = os.path.join(scratch, "ck")
+    store = lambda: sj.RecordStore(spark, initial, os.path.join(scratch, "state"), merged_after)
     stream = sj.file_stream(spark, folder, changes.schema, "record_changes-001.parquet", 1)
-    sj.change_merge_stream(stream, initial, state_root, ck).awaitTermination()
+    sj.change_merge_stream(stream, store(), ck).awaitTermination()
     # Restart with the whole folder; the first file's batch is not applied again.
     stream = sj.file_stream(spark, folder, changes.schema, "record_changes-*.parquet", 1)
-    sj.change_merge_stream(stream, initial, state_root, ck).awaitTermination()
-    final = sj.CommitLog(spark, state_root).latest_folder()
-    got = records.current_records(spark.read.parquet(final))
+    sj.change_merge_stream(stream, store(), ck).awaitTermination()
     want = records.current_records(queries.merged_state(spark, root))
-    assert _same(got, want)
+    assert _same(records.current_records(store().read()), want)
+    assert store().states.committed().count() == (1 if merged_after == 2 else 0)
+    # A batch that comes again after a failure changes nothing.
+    store().add(changes.limit(5), 0)
+    assert store().changes.committed().count() == 3
 
 
 def test_stream_report_equals_batch_report(spark, arrivals, scratch):

@@ -90,11 +90,12 @@ def brute_force(rows):
     return accepted, rejected
 
 
+@pytest.mark.parametrize("written", [False, True])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_matches_plain_reading(spark, folder):
+def test_parse_matches_plain_reading(spark, scratch, folder, written):
     lines = spark.read.parquet(f"{data_dir(folder)}/upload_lines.parquet")
     want_acc, want_rej = brute_force([tuple(r) for r in lines.collect()])
-    acc, rej = parse_csv_lines(lines, COHORT_CSV_FIELDS)
+    acc, rej = parse_csv_lines(lines, COHORT_CSV_FIELDS, work=f"{scratch}/parsed" if written else None)
     got_acc = {(r[0], r[1]): tuple(r[2:]) for r in acc.collect()}
     got_rej = {(r["file_id"], r["line_no"]) for r in rej.collect()}
     assert got_rej == want_rej
