@@ -195,6 +195,14 @@ def test_language_model_prefers_words_in_their_order(spark, monkeypatch, part):
     assert all(score[i] > score[i + 10] + 20 for i in range(90, 100))
 
 
+def test_language_model_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join(WORDS[(i + j) % 40] for j in range(30))) for i in range(60)], "doc_id long, text string")
+    scores = lambda: {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(docs, docs["doc_id"] < 40).collect()}
+    whole = scores()
+    monkeypatch.setattr(pitman_yor, "BLOCK_BYTES", 200)
+    assert scores() == pytest.approx(whole)
+
+
 def shingles(text: str | None) -> set:
     words = lowered(text).split()
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
