@@ -157,10 +157,14 @@ def row_cleaned(df: DataFrame, study: Study = S) -> DataFrame:
 
 
 def _complete_to_folder(agg: DataFrame, result: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame]):
-    """Keep the complete aggregate in the state store; rewrite the small result after each batch."""
+    """Keep the complete aggregate in the state store; rewrite the result after each batch.
+
+    Each partition of the state writes its own file. Merging them without a
+    shuffle would put the whole aggregation into one task.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(result)
+        finish(batch).write.mode("overwrite").parquet(result)
 
     return (
         agg.writeStream.outputMode("complete")

@@ -77,6 +77,7 @@ def test_site_daily_intake_counts_late_rows(spark, arrivals, scratch):
     totals = out.agg(F.sum("on_time_rows"), F.sum("late_rows")).first()
     assert totals[0] + totals[1] == raw.count()
     assert out.groupBy("site", "exam_date").count().where("count > 1").count() == 0
+    assert len(out.inputFiles()) > 1  # no single task holds the whole state
 
 
 @pytest.mark.parametrize("merged_after", [2, 50])
