@@ -67,6 +67,17 @@ def test_words_and_their_marks_are_encoded_as_in_the_whole_text():
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_only_distinct_words_reach_the_tokenizer():
+    encoder, seen = token_files.WordEncoder(Path(token_files.default_tokenizer_path()).read_text()), []
+    learn = encoder._learn
+    encoder._learn = lambda words: (seen.extend(words), learn(words))
+    texts = ["Été, été; été: (été) été&&& x% x@ x", "été- x/y ×, ÷. a×, b÷. 中文, İ, ǅ. ﬁ! x", "", " \n", "ab1c2, d'é's."]
+    ids, sizes = encoder.encode_all([t.encode() for t in texts])
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+    assert len(seen) == len(set(seen)) and not {"été,".encode(), b"x%", b"x@"} & set(seen)
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, scratch, odd, empty):
     from tokenizers import Tokenizer
 
