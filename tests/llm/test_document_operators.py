@@ -192,6 +192,19 @@ def test_language_model_counts_and_held_out_scores(spark, odd, empty):
     assert pitman_yor.score_texts(empty, empty["doc_id"] > 0).count() == 0
 
 
+def test_word_pairs_that_occur_once_are_counted_without_being_seated(spark):
+    rows = [(10 * before + word, before, word, 1 + (before * word) % 4 * (word % 3)) for before in range(8) for word in range(10)]
+    shares, served, rest, discount = pitman_yor.seat_pairs(spark.createDataFrame(rows, "key long, before long, word long, n long"))
+    shares = {r["key"]: r["share"] for r in shares.collect()}
+    assert set(shares) == {key for key, *_, n in rows if n > 1}
+    for r in rest.collect():
+        own = {key: n for key, before, _, n in rows if before == r["before"]}
+        single = (1 - discount) / (pitman_yor.STRENGTH + sum(own.values()))
+        assert 0 < r["rest"] < 1 and r["rest"] + sum(shares.get(key, single) for key in own) == pytest.approx(1)
+    tables = {r["word"]: r["served"] for r in served.collect()}
+    assert all(8 <= tables[word] <= sum(n for *_, w, n in rows if w == word) for word in range(10))
+
+
 @pytest.mark.parametrize("part", [20_000, 3])
 def test_language_model_prefers_words_in_their_order(spark, monkeypatch, part):
     monkeypatch.setattr(pitman_yor, "PART_DISHES", part)
