@@ -300,6 +300,16 @@ def test_rows_of_one_character_are_cut_into_few_pieces():
     assert places[owner == 2].tolist() == [51]
 
 
+def test_near_copies_part_by_longer_anchors():
+    # Invented near copies: a number in the middle lies in nearly every string, and tells them apart.
+    begin, end = prose(3, 80)[:230].encode(), prose(4, 80)[:230].encode()
+    texts = [begin + b" %06d " % i + end for i in range(200)]
+    texts += texts[:5]
+    anchors = lambda longer: Counter(repeats.anchor_runs(texts, 400, longer)[4].tolist())
+    assert max(anchors(False).values()) > 100
+    assert max(anchors(True).values()) == 2
+
+
 def test_licence_notices(spark, odd, empty):
     texts = ["Some text.\nReleased under the MIT license", "licensed under CC BY-NC 3.0.", "Permission is hereby granted to enter.", None, ""]
     got = {(r["doc_id"], r["licence"], r["notices"]) for r in licences.find_notices(table(spark, texts)).collect()}
